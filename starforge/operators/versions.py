@@ -60,7 +60,7 @@ def differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return cond
 
 
-def _per_extract_state(df: DataFrame, key: str = "id") -> DataFrame:
+def per_extract_state(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per (key, extract date) holding the key's state as of that date.
 
     The state only changes on dates where the key has rows, so these rows are the whole
@@ -95,7 +95,7 @@ def change_feed(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
     Returns table_name, ingestion_date, id, change ('insert' or 'update'). Values compare raw
     and null-safely; a reload copy with equal values is no change.
     """
-    states = _per_extract_state(df, key)
+    states = per_extract_state(df, key)
     return (
         states.where(F.col("_prev").isNull() | _struct_differs(states, "_state", "_prev"))
         .select(
@@ -120,7 +120,7 @@ def load_audit(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
         F.count_distinct("_loaded_at").alias("loads"),
         F.count_distinct(key).alias("distinct_ids"),
     )
-    states = _per_extract_state(df, key)
+    states = per_extract_state(df, key)
     changed = (
         states.where(F.col("_prev").isNotNull() & _struct_differs(states, "_day_row", "_prev"))
         .groupBy("ingestion_date")
