@@ -9,7 +9,7 @@ of d, and both are overwritten by a retry of d, so a stop between them never dup
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +78,17 @@ def read_watermark(spark: SparkSession, lake: Lake, before: dt.date) -> dt.datet
 
 
 def load_fact_date(
-    spark: SparkSession, lake: Lake, d: dt.date, orders: DataFrame | None, items: DataFrame | None
+    spark: SparkSession,
+    lake: Lake,
+    d: dt.date,
+    orders: DataFrame | None,
+    items: DataFrame | None,
+    after_append: Callable[[], None] | None = None,
 ) -> dict:
-    """One incremental fact run for extract date d; returns the checkpoint row it stored."""
+    """One incremental fact run for extract date d; returns the checkpoint row it stored.
+
+    `after_append` is called between the fact write and the checkpoint write (for monitoring).
+    """
     mark = read_watermark(spark, lake, before=d)
     new_count, new_mark = (0, None)
     appended = 0
@@ -92,6 +100,8 @@ def load_fact_date(
             rows = fact_increment(new, items).observe(counter, F.count(F.lit(1)).alias("rows"))
             rows.write.mode("overwrite").parquet(lake.snapshot_path("gold", FACT_TABLE, d, "load_date"))
             appended = int(counter.get["rows"])
+    if after_append is not None:
+        after_append()
     checkpoint = {
         "ingestion_date": d,
         "watermark": next_watermark(mark, new_mark),
@@ -139,7 +149,13 @@ def newest_gold(spark: SparkSession, lake: Lake) -> dt.date | None:
     return max(dates) if dates else None
 
 
-def build_gold_date(spark: SparkSession, lake: Lake, d: dt.date, as_of: dt.datetime | None = None) -> dict:
+def build_gold_date(
+    spark: SparkSession,
+    lake: Lake,
+    d: dt.date,
+    as_of: dt.datetime | None = None,
+    after_append: Callable[[], None] | None = None,
+) -> dict:
     """One gold run for extract date d on the silver snapshots at or before d."""
     newest = newest_gold(spark, lake)
     if newest is not None and d < newest:
@@ -158,7 +174,7 @@ def build_gold_date(spark: SparkSession, lake: Lake, d: dt.date, as_of: dt.datet
         prior = lake.read_newest(spark, "gold", "dim_product", before=d)
         dim = scd2_step(prior, product_source(products), "product_id", PRODUCT_TRACKED, as_of)
         lake.write_snapshot(dim, "gold", "dim_product", d)
-    return load_fact_date(spark, lake, d, orders, _silver(spark, lake, "order_items", d))
+    return load_fact_date(spark, lake, d, orders, _silver(spark, lake, "order_items", d), after_append)
 
 
 def gold_counts(spark: SparkSession, lake: Lake, at_or_before: dt.date | None = None) -> DataFrame:
