@@ -503,3 +503,36 @@ UNION ALL
 SELECT 'shop_orders', 'ordered_at', count(*), count(*) FILTER (WHERE ordered_at IS NULL),
        count(*) FILTER (WHERE ordered_at IS NOT NULL AND ({_ORDER_TIME_SQL.format(c="ordered_at")}) IS NULL)
 FROM o"""
+
+
+# --- layout jobs -----------------------------------------------------------------------------
+
+
+def compact_table(spark: SparkSession, source_dir: str, target_bytes: int | None = None) -> DataFrame:
+    """The sales fact, stored as many small files per load date, rewritten into few large files."""
+    from starforge.lake import data_files
+    from starforge.operators.layout import DEFAULT_TARGET_BYTES, compact, files_per_partition
+
+    lake, _ = _fact_lake(spark, source_dir)
+    base = lake.table_path("gold", FACT_TABLE)
+    sizes = {
+        d.isoformat(): sum(b for _, b in data_files(spark, f"{base}/load_date={d.isoformat()}"))
+        for d in lake.snapshot_dates(spark, "gold", FACT_TABLE, "load_date")
+    }
+    files = files_per_partition(sizes, target_bytes or DEFAULT_TARGET_BYTES)
+    fact = read_fact(spark, lake)
+    keyed = fact.withColumn("_part", F.col("load_date").cast("string"))
+    out = lake.table_path("gold", "fact_sales_compacted")
+    compact(keyed, "_part", files).drop("_part").write.mode("overwrite").partitionBy("load_date").parquet(out)
+    return spark.read.parquet(out).select(*fact.columns)
+
+
+def zorder_fact(spark: SparkSession, source_dir: str, num_files: int = 16) -> DataFrame:
+    """The sales fact clustered on customer_id and product_id together, in about `num_files` files."""
+    from starforge.operators.layout import zorder
+
+    lake, _ = _fact_lake(spark, source_dir)
+    fact = read_fact(spark, lake)
+    out = lake.table_path("gold", "fact_sales_zordered")
+    zorder(fact, ["customer_id", "product_id"], num_files).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*fact.columns)
