@@ -30,14 +30,21 @@ def latest_per_key(
     df: DataFrame,
     keys: Sequence[str] = ("id",),
     order_by: str = "_loaded_at",
+    tie_break: bool = False,
 ) -> DataFrame:
     """One row per key: the one with the greatest `order_by`, all columns unchanged.
 
-    Ties are broken on the remaining columns, so the winner does not depend on partitioning.
+    Rows equal in key and `order_by` are reload copies, so any of them is the same row, and only
+    the key and `order_by` are referenced: a later projection still prunes the scan to the columns
+    it uses. With `tie_break`, ties are also broken on every other column, so the winner does not
+    depend on partitioning even for inputs whose ties are not copies; that reads every column.
     `row_number() == 1` lets Spark apply a partial group limit before the shuffle, so reload
-    copies are dropped map-side.
+    copies are dropped map-side and a key reloaded many times never sends more than one row per
+    map task.
     """
-    order = [F.col(order_by).desc_nulls_last(), *_tie_breakers(df, [*keys, order_by])]
+    order = [F.col(order_by).desc_nulls_last()]
+    if tie_break:
+        order += _tie_breakers(df, [*keys, order_by])
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop(
         "_version_rank"
@@ -70,8 +77,9 @@ def per_extract_state(df: DataFrame, key: str = "id") -> DataFrame:
     """
     business = [c for c in df.columns if c not in LOAD_COLUMNS]
     payload = F.struct(*[F.col(c) for c in business])
-    # One shuffle on the key serves both windows below.
-    per_day = latest_per_key(df.repartition(key), [key, "ingestion_date"])
+    # The per-day reduction shuffles on (key, date) after a map-side limit, so a hot key sends
+    # at most one row per date and map task; the windows below then shuffle only those rows.
+    per_day = latest_per_key(df, [key, "ingestion_date"])
     by_key = Window.partitionBy(key).orderBy("ingestion_date")
     running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)

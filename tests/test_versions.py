@@ -47,3 +47,20 @@ def test_upsert_replaces_inserts_and_keeps(spark):
     got = sorted(tuple(r) for r in upsert(target, source).collect())
     assert got == [(1, None), (2, "keep"), (3, "new")]
     assert sorted(tuple(r) for r in upsert(None, source).collect()) == [(1, None), (3, "new")]
+
+
+def test_latest_per_key_scan_reads_only_used_columns(spark, data_root):
+    path = f"{data_root}/sf0.001/shop_orders.parquet"
+    df = latest_per_key(spark.read.parquet(path)).select("id", "status")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    read = scan[scan.index("[") + 1 : scan.index("]")]
+    assert sorted(c.split("#")[0] for c in read.split(",")) == ["_loaded_at", "id", "status"]
+
+
+def test_latest_per_key_tie_break_is_deterministic(spark):
+    # Made-up rows that break the copies promise: two different rows share id and load time.
+    df = spark.createDataFrame([(1, "x", D1, t(D1), "f1"), (1, "y", D1, t(D1), "f1")], SCHEMA)
+    for parts in (1, 2):
+        got = latest_per_key(df.repartition(parts), tie_break=True).collect()
+        assert [r.v for r in got] == ["y"]
