@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators.identity import cluster_sizes, components
 from starforge.plans.identity import customer_identity_clusters, identity_keys
@@ -120,3 +121,16 @@ def test_long_chain_settles(spark):
     memberships = spark.createDataFrame(rows, "node long, key string")
     labels = {r.node: r.label for r in components(memberships).collect()}
     assert labels == {i: 0 for i in range(n)}
+
+
+def test_hot_key_shared_by_a_third_of_customers(spark):
+    # Made-up memberships: 3000 of 9000 customers share one key, the rest pair up on their own keys.
+    hot = spark.range(0, 9000, 3).select(F.col("id").alias("node"), F.lit("hot").alias("key"))
+    pairs = spark.range(1, 9000).where(F.col("id") % 3 != 0).select(
+        F.col("id").alias("node"), F.concat(F.lit("p"), ((F.col("id") - 1) / 3).cast("long")).alias("key")
+    )
+    labels = cluster_sizes(components(hot.unionByName(pairs)))
+    sizes = {r.label: r.cluster_size for r in labels.groupBy("label", "cluster_size").count().collect()}
+    assert sizes[0] == 3000
+    assert len(sizes) == 1 + 3000
+    assert all(size == 2 for label, size in sizes.items() if label != 0)
