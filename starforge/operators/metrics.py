@@ -269,21 +269,46 @@ def cart_conversion(cart_items: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def frequently_bought_together(fact: DataFrame, min_orders: int = 5) -> DataFrame:
+def frequently_bought_together(
+    fact: DataFrame, min_orders: int = 5, products_per_group: int = 1000
+) -> DataFrame:
     """Product pairs found together in at least `min_orders` baskets, with both confidences.
 
     A pair can only be frequent when both products are, so baskets are first reduced to
-    frequent products (the a-priori rule). Pairs come from a self-join on the order id;
-    adaptive execution splits an oversized basket's partition across tasks.
+    frequent products (the a-priori rule). Pairs come from a self-join on the order id.
+    A basket with more than `products_per_group` frequent products is split into
+    ceil(n / products_per_group) groups: each product joins on the left in exactly one
+    group (by hash) and on the right in all of them, so every pair is still formed once
+    but one huge basket's pairs are made by many tasks instead of one. Pair counts are
+    combined map-side before they are shuffled on the pair.
     """
     baskets = fact.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = support.where(F.col("_baskets") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    # Only oversized baskets get more than one group; they are few, so adaptive
+    # execution can broadcast this side once its measured size allows.
+    large = (
+        kept.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > products_per_group)
+        .select("order_id", F.ceil(F.col("_n") / F.lit(products_per_group)).cast("int").alias("_groups"))
+    )
+    grouped = kept.join(large, "order_id", "left").withColumn(
+        "_groups", F.coalesce(F.col("_groups"), F.lit(1))
+    )
+    a = grouped.select(
+        "order_id",
+        F.col("product_id").alias("product_a"),
+        F.pmod(F.xxhash64("product_id"), F.col("_groups")).cast("int").alias("_group"),
+    )
+    b = grouped.select(
+        "order_id",
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group"),
+    )
     pairs = (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "_group"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
