@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -35,8 +36,9 @@ SUCCESS = "_SUCCESS"
 def work_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints, where jobs keep their working tables.
 
-    The cluster's `spark.checkpoint.dir` is used when set. Only a session without one (a local
-    test) gets a fresh folder of its own, which then also becomes its checkpoint folder.
+    The cluster's `spark.checkpoint.dir` is used when set. Only a local session without one gets a
+    fresh folder of its own, which then also becomes its checkpoint folder; on a cluster, where
+    machines do not share their temporary folders, a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -44,6 +46,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="starforge-")
     spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
     return local
@@ -54,6 +58,25 @@ def new_lake(spark: SparkSession, name: str = "lake") -> Lake:
     return Lake(f"{work_root(spark)}/starforge/{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """`df` written once to a new folder under the shared working folder, and read back.
+
+    Later reads start from these files: the plan before them is not run again, not even when an
+    executor is lost, and a join on a hot key sees a plain scan that adaptive execution can split.
+    """
+    path = f"{work_root(df.sparkSession)}/starforge/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    back._stored_path = path
+    return back
+
+
+def drop_stored(df: DataFrame) -> None:
+    """Delete the files behind a result of `stored` that nothing will read again."""
+    fs, p = _fs(df.sparkSession, df._stored_path)
+    fs.delete(p, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

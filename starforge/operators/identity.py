@@ -1,14 +1,7 @@
-"""Connected components of records that share a key, without building pairs.
+"""Clusters of records that share a key, directly or through other records.
 
-Records and the keys they carry form a bipartite graph. Each round, every key takes the
-smallest label among its records and every record the smallest label among its keys, followed
-by one pointer jump (a record adopts its label's own label), which halves long chains. Rounds
-repeat until no label changes; the labels are then the smallest record id of each component.
-
-Each round is two grouped aggregations and two equi-joins; a key shared by a huge number of
-records is a single group whose minimum is combined map-side, so no task ever holds a group's
-records together and no pairs of records are formed. The labels are checkpointed every round
-to keep the plan short.
+Each key links its records to the smallest of them: a key held by n records gives n - 1 links, not
+n * n pairs, and the connected components of these links are the clusters.
 """
 
 from __future__ import annotations
@@ -16,41 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.lake import stored
+from starforge.operators.components import connected_components
+
 
-def components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) for every node of `memberships` (node bigint, key); label = smallest node linked.
+def components(memberships: DataFrame) -> DataFrame:
+    """(node, label) for every node of `memberships` (node, key) that shares a key; label = smallest node linked.
 
-    Only keys held by at least two distinct nodes link anything; the others are dropped first.
-    Raises when the labels have not settled after `max_rounds` rounds.
+    The smallest record of each key is stored before it is joined to the key's records, so that a
+    key held by a large part of all records is split over many tasks.
     """
-    edges = memberships.where(F.col("key").isNotNull()).select("node", "key").distinct()
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    edges = edges.join(shared, "key", "left_semi").checkpoint()
-    labels = edges.groupBy("node").agg(F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("proposed"))
-        stepped = labels.join(proposed, "node").select(
-            "node", F.least("label", "proposed").alias("label"), F.col("label").alias("before")
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(labels.alias("l"), F.col("s.label") == F.col("l.node"))
-            .select(
-                F.col("s.node").alias("node"),
-                F.least(F.col("s.label"), F.col("l.label")).alias("label"),
-                F.col("s.before").alias("before"),
-            )
-            .checkpoint()
-        )
-        settled = jumped.where(F.col("label") != F.col("before")).isEmpty()
-        labels = jumped.select("node", "label")
-        if settled:
-            return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    held = memberships.where(F.col("key").isNotNull()).select("node", "key")
+    first = stored(held.groupBy("key").agg(F.min("node").alias("first")), "key-first")
+    return connected_components(
+        held.join(first, "key").select(F.col("node").alias("src"), F.col("first").alias("dst"))
+    )
 
 
 def cluster_sizes(labels: DataFrame) -> DataFrame:
     """Adds each node's component size; components of one node are left out."""
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = stored(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
     return labels.join(sizes.where("cluster_size > 1"), "label")
