@@ -22,6 +22,7 @@ Only folder names and file sizes are listed on the driver; table data never goes
 from __future__ import annotations
 
 import datetime as dt
+import gc
 import os
 import re
 import tempfile
@@ -77,6 +78,16 @@ def drop_stored(df: DataFrame) -> None:
     fs.delete(p, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It deletes them once the driver collects the objects behind them, which a driver with much free
+    memory may put off for the length of a job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
