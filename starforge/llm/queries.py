@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from starforge.llm.packing import pack, token_pieces
+from starforge.llm.simhash import near_duplicates
+from starforge.llm.substrings import remove_repeats
 from starforge.llm.texts import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -40,3 +42,19 @@ def packed_documents(spark: SparkSession, source_dir: str, tokenizers: str | Non
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     pieces = token_pieces(documents, _vocabulary("byte_bpe_50k.json", tokenizers), SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document after passages of 50 words held by an earlier document are cut."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents, 50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest id among the near-duplicates it is linked with."""
+    groups = near_duplicates(read_table(spark, source_dir, "documents"), shingle=4, max_bits=4)
+    return groups.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
