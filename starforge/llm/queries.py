@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.bpe import decode_ids, encode_texts, ids_digest
+from starforge.llm.embeddings import similar_vectors
 from starforge.llm.packing import pack, token_pieces
+from starforge.llm.quality import score_documents
+from starforge.llm.secrets import KINDS, scan_secrets, spans_text
 from starforge.llm.simhash import near_duplicates
 from starforge.llm.substrings import remove_repeats
 from starforge.llm.texts import read_table
+from starforge.llm.warc import read_archives, write_archives
 
 SEQUENCE_TOKENS = 2048
 
@@ -58,3 +62,37 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page written to a WARC archive and read back: its payload's size and digest, and its record's type."""
+    archives = write_archives(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return read_archives(archives, payloads=False).drop("payload")
+
+
+def vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's number of near-duplicates (cosine of 0.9 or more) and the group it belongs to."""
+    return similar_vectors(read_table(spark, source_dir, "embeddings"), 0.9)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality score, learned from two thirds of the labels; the others are held out for tests."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = score_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"), labels, ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds secrets. Its source is the owner, and the document itself the repository."""
+    found = scan_secrets(read_table(spark, source_dir, "documents").select("doc_id", "source", "text"), "source", "doc_id")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    named = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(spans_text(named), 256).alias("base_sha256"),
+        spans_text(F.col("secrets")).alias("spans"),
+    )
