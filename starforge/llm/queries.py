@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from starforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from starforge.llm.embeddings import similar_vectors
+from starforge.llm.lines import remove_repeated_lines
 from starforge.llm.packing import pack, token_pieces
 from starforge.llm.quality import score_documents
+from starforge.llm.rules import judge_documents
 from starforge.llm.secrets import KINDS, scan_secrets, spans_text
 from starforge.llm.simhash import near_duplicates
 from starforge.llm.substrings import remove_repeats
@@ -96,3 +98,15 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(spans_text(named), 256).alias("base_sha256"),
         spans_text(F.col("secrets")).alias("spans"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier document holds, word for word or nearly."""
+    return remove_repeated_lines(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def document_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's counts, and whether the quality rules learned from all labels keep it."""
+    labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    judged = judge_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"), labels)
+    return judged.drop("n_capitals", "n_exclamations")

@@ -133,7 +133,8 @@ def redact_secrets(
     spans = stored(
         found.where(F.size("secrets") > 0).groupBy("_text_key").agg(F.first(places).alias("_spans")), "secret-spans"
     )
-    joined = keyed.join(spans, "_text_key", "left").select(*df.columns, "_spans")
+    columns = df.columns
+    joined = keyed.join(spans, "_text_key", "left").select(*columns, "_spans")
 
     def run(batch: pa.RecordBatch) -> list:
         out = []
@@ -141,7 +142,7 @@ def redact_secrets(
             for a, b in reversed(_merged(places or [])):
                 content = content[:a] + mark + content[b:]
             out.append(content)
-        return [pa.array(out, pa.string()) if c == text else batch.column(c) for c in df.columns]
+        return [pa.array(out, pa.string()) if c == text else batch.column(c) for c in columns]
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     return map_texts(joined, text, schema, run)
