@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,19 @@ class TextEncoder:
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.kept: dict[bytes, bytes] = {}
+        self.kept_words: dict[str, list[int]] = {}
+
+    def _word(self, word: str) -> list[int]:
+        """Ids of one word as the rules cut it; many stretches differ in punctuation and capitals only."""
+        ids = self.kept_words.get(word)
+        if ids is None:
+            vocab = self.words.vocab
+            ids = self.words.encode([*map(vocab.__getitem__, word[:-1]), vocab[word[-1] + self.ending]])
+            if len(word) <= 64:
+                if len(self.kept_words) >= KEPT_STRETCHES // 2:
+                    self.kept_words.clear()
+                self.kept_words[word] = ids
+        return ids
 
     def _stretch(self, stretch: bytes) -> bytes:
         text = stretch.decode("utf-8")
@@ -142,11 +156,10 @@ class TextEncoder:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                vocab = self.words.vocab
                 normal = self.rules.normalizer.normalize_str(part) if self.rules.normalizer else part
                 for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal):
-                    ids += self.words.encode([*map(vocab.__getitem__, word[:-1]), vocab[word[-1] + self.ending]])
-        return np.array(ids, "<i4").tobytes()
+                    ids += self._word(word)
+        return pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as 32-bit integers. Its rules must drop blanks and never look across them."""

@@ -11,6 +11,7 @@ memory grows with the corpus, and the waste is about one bin a share before the
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,7 @@ from starforge.llm.bpe import KEPT_STRETCHES, read_vocabulary
 from starforge.llm.texts import as_bytes, map_texts
 
 PIECES_PER_TASK = 100_000
+MARKS = (b".", b",", b";", b":", b"!", b"?")
 
 
 class CachedTokenizer:
@@ -41,11 +43,12 @@ class CachedTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.kept: dict[bytes, bytes | None] = {}
+        self.marks = dict(zip(MARKS, self._ids([m.decode() for m in MARKS])))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [
-            np.array(e.ids, "<i4").tobytes()
-            for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            struct.pack(f"<{len(ids)}i", *ids)
+            for ids in (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         ]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -55,8 +58,10 @@ class CachedTokenizer:
         kept = self.kept
         split = [t.split(b" ") for t in texts]
         missing = {w for words in split for w in words[1:] if w not in kept}
+        # The rules cut a mark off the letters before it, so "word," needs no encoding of its own.
+        marked = {w for w in missing if w[-1:] in MARKS and w[-2:-1].isalpha()}
         spaced = []
-        for w in missing:
+        for w in (missing - marked) | {c for w in marked if (c := w[:-1]) not in kept}:
             word = w.decode("utf-8")
             if not word or word[0].isspace() or word[-1].isspace():
                 kept[w] = None
@@ -64,6 +69,8 @@ class CachedTokenizer:
                 spaced.append(w)
         for w, ids in zip(spaced, self._ids([" " + w.decode("utf-8") for w in spaced])):
             kept[w] = ids
+        for w in marked:
+            kept[w] = kept[w[:-1]] and kept[w[:-1]] + self.marks[w[-1:]]
         firsts = self._ids([words[0].decode("utf-8") for words in split])
         out = []
         for text, words, first in zip(texts, split, firsts):
