@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import calendar_date, line_revenue, month_start, period_start, round_ratio
+from starforge.lake import stored
 
 MONEY = "decimal(38,2)"
 GRAINS = ("day", "week", "month", "quarter", "year")
@@ -138,7 +139,8 @@ def top_customers(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFra
 
 def revenue_by_category(fact: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue, distinct orders and units per current product category, the null one included."""
-    category_of = products.select(F.col("id").alias("product_id"), "category_id")
+    # Stored, so that the join can split the lines of a best-selling product over many tasks.
+    category_of = stored(products.select(F.col("id").alias("product_id"), "category_id"), "product-categories")
     lines = fact.join(category_of, "product_id", "left")
     agg = lines.groupBy("category_id").agg(
         _money_sum(line_revenue()).alias("revenue"),
@@ -284,7 +286,7 @@ def frequently_bought_together(
     """
     baskets = fact.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
-    frequent = support.where(F.col("_baskets") >= min_orders)
+    frequent = stored(support.where(F.col("_baskets") >= min_orders), "frequent-products")
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
     # Only oversized baskets get more than one group; they are few, so adaptive
     # execution can broadcast this side once its measured size allows.
@@ -356,12 +358,20 @@ def approx_order_value_quantiles(
     ).select(F.col("quantile").cast("double"), F.col("value").cast("double"))
 
 
-def approx_product_buyers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per product (nulls ignored)."""
+def approx_product_buyers(fact: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per product (nulls ignored), from sketches.
+
+    A sketch of few customers lists them, so products with few buyers take little memory; 2 **
+    `log_registers` registers keep the error of large ones under one percent.
+    """
     return (
         fact.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate"))
+        .agg(
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)), F.lit(0))
+            .cast("double")
+            .alias("buyers_estimate")
+        )
     )
 
 
@@ -369,7 +379,8 @@ def sales_star_view(fact: DataFrame, products: DataFrame, customers: DataFrame)
     """Every sales line with its date key and current product and customer attributes.
 
     The date key is computed from the order date, which is exactly the key the date
-    dimension holds for it; left joins on unique ids keep every line exactly once.
+    dimension holds for it; left joins on unique ids keep every line exactly once. Current products
+    and customers are stored first, so that the joins can split a hot key over many tasks.
     """
     from starforge.functions import date_key
 
@@ -377,6 +388,7 @@ def sales_star_view(fact: DataFrame, products: DataFrame, customers: DataFrame)
         F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_id"
     )
     c = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    p, c = stored(p, "current-products"), stored(c, "current-customers")
     return (
         fact.join(p, "product_id", "left")
         .join(c, "customer_id", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.lake import stored
 from starforge.functions import line_revenue, month_start
 
 MONEY = "decimal(38,2)"
@@ -90,7 +91,7 @@ def delivery_timeline_violations(shipments: DataFrame, orders: DataFrame) -> Dat
 
     Both rules are evaluated in one pass over the joined rows.
     """
-    order_time = orders.select(F.col("id").alias("order_id"), F.col("ordered_at").alias("_ordered_at"))
+    order_time = stored(orders.select(F.col("id").alias("order_id"), F.col("ordered_at").alias("_ordered_at")), "order-times")
     joined = shipments.select(
         F.col("id").alias("shipment_id"), "order_id", "shipped_at", "delivered_at"
     ).join(order_time, "order_id", "left")

@@ -239,16 +239,19 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quality report on gold after the last extract date (written; use `enforce` to block)."""
+    """The quality report on gold after the last extract date, whether or not the gate let it pass."""
     lake, dates = _gold_lake(spark, source_dir, GOLD_SOURCES)
-    return gate_report(spark, lake, dates[-1])
+    try:
+        return enforce(gate_report(spark, lake, dates[-1]))
+    except quality.QualityGateError as failure:
+        return failure.report
 
 
 def enforce(report: DataFrame) -> DataFrame:
     """Raise `QualityGateError` when any check of a report failed; else return the report."""
     failed = [r["check"] for r in report.where(~F.col("passed")).select("check").collect()]
     if failed:
-        raise quality.QualityGateError(f"quality checks failed: {', '.join(failed)}")
+        raise quality.QualityGateError(f"quality checks failed: {', '.join(failed)}", report)
     return report
 
 

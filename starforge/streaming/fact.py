@@ -7,6 +7,11 @@ newer than the stored watermark are appended to `fact_sales/load_date=<d>/`, the
 watermark is stored for d. The stream commits the batch only after both writes, so a stop
 anywhere, even between the append and the watermark write, replays the batch: the append
 overwrites its own date folder and the watermark is written again, with the same rows.
+
+A date may arrive in several micro-batches, and a micro-batch may hold several dates or repeat what
+an interrupted one had written already. Rows are therefore merged into the silver snapshot of their
+date and of every later one, the newest load of an id wins, and the fact runs of these dates are
+repeated.
 """
 
 from __future__ import annotations
@@ -19,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.lake import Lake
-from starforge.plans.gold import load_fact_date
-from starforge.plans.silver import refresh_silver_date
+from starforge.lake import Lake, stored
+from starforge.operators.cleaning import clean_table
+from starforge.operators.merge import upsert_newer
+from starforge.plans.gold import CHECKPOINTS, load_fact_date
+from starforge.plans.silver import run_time
 
 
 def batch_dates(batch: DataFrame) -> list[dt.date]:
@@ -29,26 +36,40 @@ def batch_dates(batch: DataFrame) -> list[dt.date]:
     return [r["ingestion_date"] for r in batch.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
 
 
+def merge_into_silver(spark: SparkSession, lake: Lake, batch: DataFrame, table: str) -> list[dt.date]:
+    """Merge a micro-batch into the snapshots of its dates and of later ones; returns these dates, ascending."""
+    arrived = batch_dates(batch)
+    if not arrived:
+        return []
+    later = [d for d in lake.snapshot_dates(spark, "silver", table) if d > arrived[0]]
+    dates = sorted({*arrived, *later})
+    for d in dates:
+        rows = clean_table(batch.where(F.col("ingestion_date") <= F.lit(d)), table, updated_at=run_time(d))
+        merged = upsert_newer(lake.read_newest(spark, "silver", table, at_or_before=d), rows, ["id"])
+        # The snapshot to write may be the one that was read.
+        lake.write_snapshot(stored(merged, "merged"), "silver", table, d)
+    return dates
+
+
 def merge_lines(spark: SparkSession, lake: Lake):
     def run(batch: DataFrame, batch_id: int) -> None:
-        for d in batch_dates(batch):
-            refresh_silver_date(spark, lake, lambda _: batch, d, ("order_items",))
+        dates = merge_into_silver(spark, lake, batch, "order_items")
+        loaded = lake.snapshot_dates(spark, "gold", CHECKPOINTS)
+        for d in (d for d in loaded if dates and d >= dates[0]):
+            _load_date(spark, lake, d)
 
     return run
 
 
+def _load_date(spark: SparkSession, lake: Lake, d: dt.date, after_append: Callable[[], None] | None = None) -> None:
+    orders, items = (lake.read_newest(spark, "silver", t, at_or_before=d) for t in ("shop_orders", "order_items"))
+    load_fact_date(spark, lake, d, orders, items, after_append)
+
+
 def merge_orders_and_append(spark: SparkSession, lake: Lake, after_append: Callable[[dt.date], None] | None = None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        for d in batch_dates(batch):
-            refresh_silver_date(spark, lake, lambda _: batch, d, ("shop_orders",))
-            load_fact_date(
-                spark,
-                lake,
-                d,
-                lake.read_newest(spark, "silver", "shop_orders", at_or_before=d),
-                lake.read_newest(spark, "silver", "order_items", at_or_before=d),
-                None if after_append is None else (lambda: after_append(d)),
-            )
+        for d in merge_into_silver(spark, lake, batch, "shop_orders"):
+            _load_date(spark, lake, d, None if after_append is None else (lambda: after_append(d)))
 
     return run
 

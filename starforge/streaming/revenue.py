@@ -4,25 +4,36 @@ Each arriving order line is joined with its order's time, and lines are summed p
 event-time window. An event-time watermark bounds the state: a line whose order time is older
 than the newest order time seen minus the allowed lateness no longer changes its hour and is
 left out, and each line id counts once within that lateness, so a reload of a line is not
-counted twice. Windows are emitted in update mode; each micro-batch's updated hours are kept in
+counted twice. Order times have no zone, and hours are cut on them as they are. Windows are emitted in update mode; each micro-batch's updated hours are kept in
 their own folder and the newest value of every hour is the current figure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.functions import ntz_literal
 from starforge.lake import Lake, exists
 
 LAYER = "hourly_revenue"
 
 
+def _as_utc(time: Column) -> Column:
+    """The instant that a zone-free time names in UTC. Watermarks need an instant, and hours must not
+    depend on the session's zone."""
+    return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def _from_utc(instant: Column) -> Column:
+    return ntz_literal("1970-01-01 00:00:00") + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
 def hourly_revenue(lines: DataFrame, orders: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Windowed revenue over a stream of order lines; `orders` holds id and a parsed ordered_at."""
     timed = lines.join(
-        orders.select(F.col("id").alias("order_id"), F.col("ordered_at").cast("timestamp").alias("event_time")),
+        orders.select(F.col("id").alias("order_id"), _as_utc(F.col("ordered_at")).alias("event_time")),
         "order_id",
     ).where(F.col("event_time").isNotNull())
     return (
@@ -35,8 +46,8 @@ def hourly_revenue(lines: DataFrame, orders: DataFrame, lateness: str = "2 days"
             F.sum("quantity").cast("bigint").alias("units"),
         )
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            _from_utc(F.col("window.start")).alias("hour_start"),
+            _from_utc(F.col("window.end")).alias("hour_end"),
             "revenue",
             "lines",
             "units",

@@ -13,6 +13,7 @@ from starforge.plans import gold, streams
 from starforge.plans.gold import read_fact
 from starforge.sources.shop import extract_dates, read_table
 from starforge.streaming import arrivals
+from starforge.streaming import fact as fact_stream
 from starforge.streaming import revenue as revenue_stream
 from starforge.streaming import silver as silver_stream
 
@@ -140,3 +141,38 @@ SELECT date_trunc('hour', o.t) AS hour_start, CAST(sum(l.quantity * l.price) AS
 FROM first_lines l JOIN orders o ON l.order_id = o.id WHERE o.t IS NOT NULL GROUP BY 1""",
     )
     assert normalize(spark_rows(got)) == normalize(want)
+
+
+def test_a_date_in_two_batches_and_a_replay_of_two_dates(spark):
+    lake = new_lake(spark, "t-fact-batches")
+    day1, day2 = dt.date(2026, 1, 6), dt.date(2026, 1, 7)
+    # Made-up orders and lines for the test.
+    order = lambda i, d: (i, 1, f"2026-01-0{i} 10:00:00", "approved", dt.datetime.combine(d, dt.time()), "f", d)
+    line = lambda i, d: (i, i, 7, 1, Decimal("5.00"), dt.datetime.combine(d, dt.time()), "f", d)
+    orders = "id bigint, customer_id bigint, ordered_at string, status string, _loaded_at timestamp_ntz, _input_file_name string, ingestion_date date"
+    lines = "id bigint, order_id bigint, product_id bigint, quantity int, price decimal(10,2), _loaded_at timestamp_ntz, _input_file_name string, ingestion_date date"
+    merge = fact_stream.merge_lines(spark, lake)
+    append = fact_stream.merge_orders_and_append(spark, lake)
+    merge(spark.createDataFrame([line(1, day1), line(2, day1), line(3, day2)], lines), 0)
+    append(spark.createDataFrame([order(1, day1)], orders), 0)
+    append(spark.createDataFrame([order(2, day1)], orders), 1)
+    both = spark.createDataFrame([order(2, day1), order(3, day2)], orders)
+    append(both, 2)
+    append(both, 2)
+    merge(spark.createDataFrame([line(3, day2), (4, 3, 8, 1, Decimal("1.00"), dt.datetime(2026, 1, 7), "f", day2)], lines), 1)
+    got = sorted((r.order_id, r.product_id, r.load_date) for r in read_fact(spark, lake).collect())
+    assert got == [(1, 7, day1), (2, 7, day1), (3, 7, day2), (3, 8, day2)]
+
+
+def test_hours_are_cut_on_the_order_time_in_any_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        lake = new_lake(spark, "t-hourly-zone")
+        orders = spark.sql("SELECT 1L AS id, timestamp_ntz'2026-01-05 10:15:00' AS ordered_at")
+        lines = spark.createDataFrame([(10, 1, 7, 2, Decimal("5.00"), dt.date(2026, 1, 6))], _lines_schema())
+        path = arrivals.arrival_path(lake, "order_items")
+        arrivals.arrive_date(spark, lines, path, dt.date(2026, 1, 6))
+        revenue_stream.start_hourly_revenue(spark, lake, spark.readStream.schema(lines.schema).parquet(path), orders).awaitTermination()
+        assert [r.hour_start for r in revenue_stream.current_hourly_revenue(spark, lake).collect()] == [dt.datetime(2026, 1, 5, 10)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
