@@ -68,17 +68,16 @@ def _covered(hashes: Column) -> Column:
 def count_text(text: Column) -> list[Column]:
     """The COUNTS of a text, all zero for null, as one column each."""
     text = F.coalesce(text, F.lit(""))
-    without = lambda characters: F.char_length(text) - F.char_length(F.translate(text, characters, ""))
-    filled = F.filter(F.split(text, "\n"), lambda line: F.translate(line, BLANKS, "") != "")
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    words = words_of(text)
     found = (
-        F.size(words_of(text)),
-        F.char_length(F.translate(text, BLANKS, "")),
-        without(SYMBOLS),
+        F.size(words),
+        F.char_length(F.array_join(words, "")),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         _bound(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        _repeated_words(words_of(text)),
-        without(capitals),
-        without("!"),
+        _repeated_words(words),
+        F.regexp_count(text, F.lit("[A-Z]")),
+        F.char_length(text) - F.char_length(F.replace(text, F.lit("!"), F.lit(""))),
     )
     return [c.cast("long").alias(name) for c, name in zip(found, COUNTS)]
 

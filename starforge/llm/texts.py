@@ -22,8 +22,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words of a text (runs without ASCII blanks) as an array; none for null."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), BLANKS[1:], " " * (len(BLANKS) - 1))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{BLANKS}]+"), "")
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
