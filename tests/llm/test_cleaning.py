@@ -3,10 +3,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starforge.llm import lines
 from starforge.llm.lines import remove_repeated_lines
 from starforge.llm.rules import COUNTS, count_text, judge_documents, keep_good_documents
 
@@ -50,6 +52,32 @@ def test_rules_learn_what_the_labels_show(spark):
     assert all(r.kept for r in judge_documents(df.where("doc_id < 300"), labels.limit(0)).collect())
 
 
+@pytest.mark.parametrize("hashed_bytes", [7, 1 << 20])
+def test_words_of_lines_match_a_plain_split(monkeypatch, hashed_bytes):
+    monkeypatch.setattr(lines, "HASHED_BYTES", hashed_bytes)
+    texts = ["Über den Wolken 12, über\n\n den\tWOLKEN 99", None, "", "\n \n", "...", "one\ntwo one\r\n", "x" * 50 + " \x01y 　 z", "ab ba"]
+    got = lines.BatchLines(pa.array(texts))
+    want = []
+    for row, text in enumerate(texts):
+        plain = re.sub("[1-9]", "0", "".join(c for c in (text or "").lower() if c not in lines.PUNCTUATION + "\x01"))
+        want += [(row, i, w) for i, x in enumerate(plain.split("\n")) if (w := re.findall(r"[^ \t\r\x0b\x0c]+", x))]
+    assert list(zip(got.row, got.number)) == [(row, i) for row, i, _ in want]
+    words = [w for *_, x in want for w in x]
+    assert got.lengths.tolist() == [len(w) for w in words]
+    assert len(set(zip(words, got.hashes.tolist()))) == len(set(words)) == len(set(got.hashes.tolist()))
+    keys = list(zip(*(k.to_pylist() for k in got.keys())))
+    assert len(set(zip((tuple(w) for *_, w in want), keys))) == len({tuple(w) for *_, w in want}) == len(set(keys))
+    ends = [*got.starts[1:], len(words)]
+    for start, end, simhash in zip(got.starts, ends, got.simhashes().to_pylist()):
+        telling = [int(got.hashes[i]) for i in range(start, end) if i == start or len(words[i]) > lines.SHORT_WORD]
+        assert simhash % (1 << 64) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in telling) > len(telling))
+
+
+def test_texts_without_a_word_have_no_lines():
+    got = lines.BatchLines(pa.array([None, "", "\n", "?!"]))
+    assert [len(x) for x in (got.row, *got.keys(), got.simhashes(), got.symbols())] == [0] * 5
+
+
 def test_repeated_and_similar_lines_stay_once(spark):
     words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
     long = " ".join(words)
