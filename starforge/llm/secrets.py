@@ -40,7 +40,7 @@ def find_candidates(text: str) -> list[tuple[int, int, int, int, str]]:
         found += [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    long_words = [w for w in text.split() if len(w) >= 20 and not w.isalpha()]
+    long_words = [w for w in text.split() if len(w) >= 20]
     if any(map(HEX.search, long_words)):
         found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
     if any(map(_looks_random, long_words)):

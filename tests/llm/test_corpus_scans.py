@@ -103,6 +103,11 @@ def test_candidates_follow_their_patterns():
         (1, "AKIA" + "Z9" * 8, "AKIA" + "Z9" * 8), (2, "0a" * 12, "0a" * 12), (3, LIVE, LIVE)]
 
 
+@pytest.mark.parametrize("word", ["deadbeef" * 3, "f" * 32])
+def test_hexadecimal_strings_without_a_digit_are_found(word):
+    assert [f[:4] for f in find_candidates(f"see {word} there")] == [(4, 2, 4 + len(word), 4)]
+
+
 def test_copied_examples_are_told_from_live_secrets(spark):
     rows = [(i, f"o{i}", f"see {SAMPLE} there") for i in range(4)]
     rows += [(9, "o1", f"my {LIVE} and token=abc123"), (10, "o1", f"again {LIVE}"), (11, None, None), (12, "o2", ""), (None, "o3", "token=abc123")]
