@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -68,14 +69,15 @@ def test_words_of_lines_match_a_plain_split(monkeypatch, hashed_bytes):
     keys = list(zip(*(k.to_pylist() for k in got.keys())))
     assert len(set(zip((tuple(w) for *_, w in want), keys))) == len({tuple(w) for *_, w in want}) == len(set(keys))
     ends = [*got.starts[1:], len(words)]
-    for start, end, simhash in zip(got.starts, ends, got.simhashes().to_pylist()):
-        telling = [int(got.hashes[i]) for i in range(start, end) if i == start or len(words[i]) > lines.SHORT_WORD]
-        assert simhash % (1 << 64) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in telling) > len(telling))
+    sketches = [a % (1 << 64) | b % (1 << 64) << 64 for a, b in zip(*(s.to_pylist() for s in got.sketches()))]
+    for start, end, sketch in zip(got.starts, ends, sketches):
+        on = [int(h) % 128 for h in got.hashes[start:end]]
+        assert sketch == sum(1 << b for b in range(128) if on.count(b) % 2)
 
 
 def test_texts_without_a_word_have_no_lines():
     got = lines.BatchLines(pa.array([None, "", "\n", "?!"]))
-    assert [len(x) for x in (got.row, *got.keys(), got.simhashes(), got.symbols())] == [0] * 5
+    assert [len(x) for x in (got.row, *got.keys(), *got.sketches(), got.first_pairs(np.zeros(1 << 22, np.uint8), 0.8), got.symbols())] == [0] * 7
 
 
 def test_repeated_and_similar_lines_stay_once(spark):
@@ -89,13 +91,28 @@ def test_repeated_and_similar_lines_stay_once(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_lines", F.lit("x"))
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in remove_repeated_lines(df).collect()}
     assert got[1] == (rows[0][1], 3, 0)
-    assert got[2] in [("\nonly two", 4, 2), (f"\n{near}\nonly two", 4, 1)]
+    assert got[2] == ("\nonly two", 4, 2)
     assert got[3] == ("first\n...", 4, 2)
     assert got[4] == (None, 0, 0) and got[5] == ("", 1, 0)
     assert got[6][2] == 0 and got[7] == ("", 1, 1) and got[8][2] == 0
     assert remove_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_no_similar_line_of_ordinary_length_is_missed(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        line = [f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(rng.randrange(5, 51))]
+        near = list(line)
+        for k in range(len(line) // 5):
+            at = rng.randrange(len(near))
+            near[at : at + rng.randrange(2)] = [f"new{chr(97 + k)}"]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(near))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in remove_repeated_lines(df).collect()}
+    assert all(got[i] == i % 2 for i in range(600))
+
+
 def test_many_similar_lines_become_one_group(spark):
     words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
     lines = [" ".join(words[:i] + ["changed"] + words[i + 1 :]) for i in range(0, 400, 8)]
