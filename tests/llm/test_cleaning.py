@@ -98,6 +98,13 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert remove_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_only_equal_rows_of_numbers_are_repeated(spark):
+    texts = ["1204 3991", "5530 8127", "1204  3991", "1.5 | 20 €", "15 | 20 €", "1 2 3 4 5 6 7 8 9 10", "1 2 3 4 5 6 7 8 9 11", "Рис 12", "рис 34"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id for r in remove_repeated_lines(df).collect() if r.n_removed}
+    assert got == {2, 8}
+
+
 def test_no_similar_line_of_ordinary_length_is_missed(spark):
     rng = random.Random(3)
     rows = []
