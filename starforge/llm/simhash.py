@@ -166,13 +166,16 @@ def near_duplicates(
 
     marked = stored(map_texts(rows, "text", "doc_id long, text_hash long, fingerprint long", run), "fingerprints")
     firsts = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    labels = connected_components(_links(firsts.where("id is not null"), max_bits))
-    members = stored(
-        firsts.join(labels, firsts["id"] == labels["node"], "left").select(
-            "fingerprint", F.coalesce("label", "id").alias("component_id")
+    # Fingerprints are linked as such, since those that only rows without an id hold link others too.
+    labels = connected_components(_links(firsts.select("fingerprint", F.col("fingerprint").alias("id")), max_bits))
+    grouped = stored(
+        firsts.join(labels, firsts["fingerprint"] == labels["node"], "left").select(
+            "fingerprint", "id", F.coalesce("label", "fingerprint").alias("label")
         ),
-        "members",
+        "grouped-fingerprints",
     )
+    smallest = stored(grouped.groupBy("label").agg(F.min("id").alias("component_id")), "smallest-ids")
+    members = stored(grouped.join(smallest, "label").select("fingerprint", "component_id"), "members")
     free_shuffles(df.sparkSession)
     return marked.join(members, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 

@@ -1,6 +1,7 @@
 """Repeated passages and SimHash groups against brute force on small texts made up for these tests."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from starforge.llm import simhash
-from starforge.llm.simhash import keep_one_each, linked, near_duplicates, position_sets
+from starforge.llm.simhash import fingerprints_of, keep_one_each, linked, near_duplicates, position_sets
 from starforge.llm.substrings import remove_repeats
 
 
@@ -114,3 +115,14 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == ["doc_id", "text", "n"]
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
         (0, "q r s t"), (2, "A b c d e"), (7, ""), (9, "other words in here")]
+
+
+def test_rows_without_an_id_link_others(spark):
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join(words[:i] + ["other"] * i + words[2 * i :]) for i in range(60)]
+    prints = [int(p) for p in fingerprints_of([t.encode() for t in texts], 4)]
+    near = lambda i, k: (prints[i] ^ prints[k]).bit_count() <= 4
+    a, b, c = next(x for x in permutations(range(60), 3) if near(x[0], x[1]) and near(x[1], x[2]) and not near(x[0], x[2]) and prints[x[0]] != prints[x[1]] != prints[x[2]])
+    df = spark.createDataFrame([(7, texts[a]), (None, texts[b]), (9, texts[c])], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates(df).collect()] == [7] * 3
+    assert [r.doc_id for r in keep_one_each(df).collect()] == [7]
