@@ -136,3 +136,4 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {i for i in range(300) if i % 3} <= {r.doc_id for r in out} <= {i for i in range(300) if i % 3} | {500}
     assert max(r.offset + r.length for r in out) <= corpus_pipeline.SEQUENCE_TOKENS
+    assert all(len(r.ids) == 4 * r.length for r in out)
