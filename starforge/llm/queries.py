@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.alignment import align_tokens, rate_links
 from starforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from starforge.llm.embeddings import similar_vectors
 from starforge.llm.lines import remove_repeated_lines
@@ -110,3 +111,12 @@ def document_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     judged = judge_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"), labels)
     return judged.drop("n_capitals", "n_exclamations")
+
+
+def aligned_documents(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the byte-level vocabulary (a) and the piece vocabulary (b) cut each document, and how usual its links are."""
+    pieces = _vocabulary("piece_bpe_32k.model", tokenizers)
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(documents, _vocabulary("byte_bpe_50k.json", tokenizers), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return rate_links(aligned.select("*", digest).drop("groups"), pieces)
