@@ -10,82 +10,19 @@ memory grows with the corpus, and the waste is about one bin a share before the
 
 from __future__ import annotations
 
-import os
-import struct
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.lake import stored
-from starforge.llm.bpe import KEPT_STRETCHES, read_vocabulary
-from starforge.llm.texts import as_bytes, map_texts
+from starforge.llm.bpe import read_vocabulary
+from starforge.llm.subwords import encode_bytes
+from starforge.llm.texts import map_texts
 
 PIECES_PER_TASK = 100_000
-MARKS = (b".", b",", b";", b":", b"!", b"?")
-
-
-class CachedTokenizer:
-    """A byte-level vocabulary of the `tokenizers` library, with the ids of repeated words kept.
-
-    Byte-level rules split before a space that follows a visible character, so a text may be encoded
-    word by word, each with the space before it. Texts with other runs of blanks are encoded whole.
-    """
-
-    def __init__(self, document: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(document)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.kept: dict[bytes, bytes | None] = {}
-        self.marks = dict(zip(MARKS, self._ids([m.decode() for m in MARKS])))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            struct.pack(f"<{len(ids)}i", *ids)
-            for ids in (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        ]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as 32-bit integers."""
-        if len(self.kept) > KEPT_STRETCHES:
-            self.kept.clear()
-        kept = self.kept
-        split = [t.split(b" ") for t in texts]
-        missing = {w for words in split for w in words[1:] if w not in kept}
-        # The rules cut a mark off the letters before it, so "word," needs no encoding of its own.
-        marked = {w for w in missing if w[-1:] in MARKS and w[-2:-1].isalpha()}
-        spaced = []
-        for w in (missing - marked) | {c for w in marked if (c := w[:-1]) not in kept}:
-            word = w.decode("utf-8")
-            if not word or word[0].isspace() or word[-1].isspace():
-                kept[w] = None
-            else:
-                spaced.append(w)
-        for w, ids in zip(spaced, self._ids([" " + w.decode("utf-8") for w in spaced])):
-            kept[w] = ids
-        for w in marked:
-            kept[w] = kept[w[:-1]] and kept[w[:-1]] + self.marks[w[-1:]]
-        firsts = self._ids([words[0].decode("utf-8") for words in split])
-        out = []
-        for text, words, first in zip(texts, split, firsts):
-            found = [kept[w] for w in words[1:]]
-            blank = words[0].decode("utf-8")[-1:]
-            if found and (None in found or not blank or blank.isspace()):
-                out.append(self._ids([text.decode("utf-8")])[0])
-            else:
-                out.append(b"".join([first, *found]))
-        return out
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(document: str) -> CachedTokenizer:
-    return CachedTokenizer(document)
 
 
 def token_pieces(df: DataFrame, vocabulary: str, capacity: int, end_id: int = 0, text: str = "text") -> DataFrame:
@@ -101,8 +38,9 @@ def token_pieces(df: DataFrame, vocabulary: str, capacity: int, end_id: int = 0,
 
     def run(batch: pa.RecordBatch) -> list:
         row, piece, start, length, ids = [], [], [], [], []
-        for i, found in enumerate(_tokenizer(document.value).encode(as_bytes(batch.column(text)))):
-            found += end
+        texts = pc.fill_null(batch.column(text), "").to_pylist()
+        for i, encoded in enumerate(encode_bytes(document.value, texts, plain=False)):
+            found = encoded.tobytes() + end
             total = len(found) // 4
             borders = [0, *range(total % capacity or capacity, total + 1, capacity)]
             for k, (a, b) in enumerate(zip(borders, borders[1:])):
@@ -194,7 +132,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         return packed.withColumnsRenamed({"bin": "sequence_id", "place": "offset"})
     moved = packed.join(moves, packed["bin"] == moves["item"], "left")
     return moved.select(
-        *items.columns,
-        F.coalesce("to", "bin").alias("sequence_id"),
-        (F.col("place") + F.coalesce("ahead", F.lit(0))).alias("offset"),
+        *(packed[c] for c in items.columns),
+        F.coalesce(moves["to"], packed["bin"]).alias("sequence_id"),
+        (packed["place"] + F.coalesce(moves["ahead"], F.lit(0))).alias("offset"),
     )

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from starforge.llm import packing
 from starforge.llm.bpe import TextEncoder, decode_ids, encode_texts, read_vocabulary
-from starforge.llm.packing import CachedTokenizer, fill_bins, pack, token_pieces
+from starforge.llm.packing import fill_bins, pack, token_pieces
+from starforge.llm.subwords import encode_bytes
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,11 +36,14 @@ def test_prefix_encoding_equals_the_library():
         assert np.frombuffer(encoder.encode(text.encode()), "<i4").tolist() == want.ids, text
 
 
-def test_word_by_word_byte_encoding_equals_the_library():
+@pytest.mark.parametrize("plain", [True, False])
+def test_byte_level_encoding_equals_the_library(plain):
     library = Tokenizer.from_file(BYTES)
-    got = CachedTokenizer(read_vocabulary(BYTES)).encode([t.encode() for t in _texts()])
-    for text, ids, want in zip(_texts(), got, library.encode_batch(_texts(), add_special_tokens=False)):
-        assert np.frombuffer(ids, "<i4").tolist() == want.ids, text
+    library.encode_special_tokens = plain
+    texts = [*_texts(), " " * 700_000]  # the last one is too long for pattern matching
+    got = encode_bytes(read_vocabulary(BYTES), texts, plain)
+    for text, ids, want in zip(texts, got, library.encode_batch(texts, add_special_tokens=False)):
+        assert ids.tolist() == want.ids, text[:80]
 
 
 def test_encode_and_decode_table(spark):
@@ -59,8 +63,10 @@ def test_encode_and_decode_table(spark):
 def test_packing_keeps_every_token_once(spark, monkeypatch, share):
     monkeypatch.setattr(packing, "PIECES_PER_TASK", share)
     texts = [*_texts()[:300], None]
-    df = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
+    schema = "doc_id long, text string, offset int, item int, to string, ahead int"
+    df = spark.createDataFrame([(i, t, 7, 8, "own", None) for i, t in enumerate(texts)], schema)
     rows = pack(token_pieces(df, BYTES, 64), 64).collect()
+    assert {(r.item, r.to, r.ahead) for r in rows} == {(8, "own", None)}
     library = Tokenizer.from_file(BYTES)
     pieces, bins = defaultdict(list), defaultdict(list)
     for r in rows:
