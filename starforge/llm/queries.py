@@ -16,6 +16,7 @@ from starforge.llm.alignment import align_tokens, rate_links
 from starforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from starforge.llm.embeddings import similar_vectors
 from starforge.llm.lines import remove_repeated_lines
+from starforge.llm.negatives import hard_negatives
 from starforge.llm.packing import pack, token_pieces
 from starforge.llm.quality import score_documents
 from starforge.llm.rules import judge_documents
@@ -120,3 +121,10 @@ def aligned_documents(spark: SparkSession, source_dir: str, tokenizers: str | No
     aligned = align_tokens(documents, _vocabulary("byte_bpe_50k.json", tokenizers), pieces)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return rate_links(aligned.select("*", digest).drop("groups"), pieces)
+
+
+def vector_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding. Every seventh has the next label, so that labels cross clusters."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding", moved.alias("label"))
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0)
