@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge.llm.alignment import align_tokens, rate_links
 from starforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from starforge.llm.embeddings import similar_vectors
+from starforge.llm.language import score_texts
 from starforge.llm.lines import remove_repeated_lines
 from starforge.llm.negatives import hard_negatives
 from starforge.llm.packing import pack, token_pieces
@@ -128,3 +129,10 @@ def vector_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     rows = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding", moved.alias("label"))
     return hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How likely each document is by word counts and by the self-attention model; one in seven is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    documents = read_table(spark, source_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(documents, ~F.col("held_out"), _vocabulary("byte_bpe_50k.json", tokenizers))
