@@ -27,7 +27,9 @@ from starforge.llm.texts import as_bytes, map_texts
 #: Most frequent pairs whose counts every task holds.
 FREQUENT_PAIRS = 1 << 18
 #: Bytes whose matrix products are made at once; groups are never cut.
-STRETCH_BYTES = 1 << 20
+STRETCH_BYTES = 1 << 18
+#: Text bytes handled at once: matrices take many times as much memory as texts.
+ALIGNED_BYTES = 1 << 19
 
 
 class Rows(NamedTuple):
@@ -185,7 +187,7 @@ def align_tokens(df: DataFrame, vocabulary: str, pieces: str, text: str = "text"
         ]
 
     schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in others), *(f"{c} {t}" for c, t in new.items())])
-    return map_texts(df.select(*others, text), text, schema, run)
+    return map_texts(df.select(*others, text), text, schema, run, ALIGNED_BYTES)
 
 
 def pair_counts(aligned: DataFrame, n_pieces: int) -> DataFrame:

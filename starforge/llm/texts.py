@@ -25,13 +25,13 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{BLANKS}]+"), "")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about BATCH_BYTES of `column`."""
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of `column`."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = total = 0
         for i, n in enumerate(sizes):
-            if total and total + n > BATCH_BYTES:
+            if total and total + n > size:
                 yield batch.slice(start, i - start)
                 start, total = i, 0
             total += n
@@ -40,13 +40,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
 
 
 def map_texts(
-    df: DataFrame, column: str, schema: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | list]
+    df: DataFrame, column: str, schema: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | list], size: int = BATCH_BYTES
 ) -> DataFrame:
     """`function` on batches of bounded text size; it returns a record batch, or the arrays of `schema` in order."""
     names = [f.name for f in _parsed(df, schema)]
 
     def run(batches):
-        for batch in small_batches(batches, column):
+        for batch in small_batches(batches, column, size):
             out = function(batch)
             yield out if isinstance(out, pa.RecordBatch) else pa.RecordBatch.from_arrays(out, names)
 
