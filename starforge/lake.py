@@ -5,14 +5,16 @@ Layout under a lake root::
     landing/<table>/ingestion_date=<d>/       CSV, replaced by a rerun of the date
     landing/manifests/ingestion_date=<d>/     one JSON document
     bronze/<table>/ingestion_date=<d>/load_id=<id>/   one folder per load, appended
-    silver/<table>/as_of=<d>/                 full snapshot after date d
+    silver/<table>/as_of=<d>/                 the id buckets written by run d, and a list of every bucket's files
     gold/<dimension>/as_of=<d>/               full snapshot, history included
     gold/fact_sales/load_date=<d>/            the rows appended by run d only
     gold/checkpoints/fact_sales/as_of=<d>/    the watermark after run d, one row
     gold/quality_report/as_of=<d>/            the gate's report after run d
 
 A folder counts only once Spark's `_SUCCESS` marker is in it, so a write that stopped half-way
-is never read. A stage for date d reads upstream snapshots at or before d and its own prior state
+is never read. A folder may also hold numbered state files, of which the last one counts: `_buckets-<n>`
+lists where the files of each bucket are, and `_withdrawn-<n>` means that the snapshot counts no more.
+A stage for date d reads upstream snapshots at or before d and its own prior state
 strictly before d, and overwrites only its own d folders: it never overwrites what it reads, and a
 retry produces the same rows.
 
@@ -23,15 +25,19 @@ from __future__ import annotations
 
 import datetime as dt
 import gc
+import json
 import os
 import re
 import tempfile
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
+STATE_FILE = re.compile(r"_(buckets|withdrawn)-(\d+)")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -100,7 +106,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
+    """Whether a folder was written to the end and not withdrawn since."""
+    names = file_names(spark, path)
+    return SUCCESS in names and _last_state(names)[1] != "withdrawn"
+
+
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Let a folder count no more, until it is written again; its files stay."""
+    if is_complete(spark, path):
+        write_text(spark, f"{path}/_withdrawn-{_last_state(file_names(spark, path))[0] + 1}", "")
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -134,11 +148,64 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text document."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text document unless there is one already; whether it was created."""
+    fs, p = _fs(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def last_change(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).getModificationTime() / 1000
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all files directly in a folder, markers included; empty when it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
+def _last_state(names: list[str]) -> tuple[int, str]:
+    """(number, kind) of the state file that counts; (0, "") without any."""
+    found = [m for m in map(STATE_FILE.fullmatch, names) if m]
+    return max(((int(m[2]), m[1]) for m in found), default=(0, ""))
+
+
 def _partition_values(names: list[str], column: str) -> list[str]:
     prefix = f"{column}="
     return [n[len(prefix):] for n in names if n.startswith(prefix)]
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Where the current rows of a table in buckets are: each bucket's folder, relative to the table."""
+
+    count: int
+    folders: dict[int, str]
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class Lake:
     root: str
@@ -179,8 +246,37 @@ class Lake:
     def read_snapshot(
         self, spark: SparkSession, layer: str, table: str, d: dt.date, column: str = "as_of"
     ) -> DataFrame:
+        buckets = self.read_buckets(spark, layer, table, d, column)
+        if buckets is not None:
+            return self.read_bucket_rows(spark, layer, table, buckets, sorted(buckets.folders))
         return spark.read.parquet(self.snapshot_path(layer, table, d, column))
 
+    def read_buckets(self, spark: SparkSession, layer: str, table: str, d: dt.date, column: str = "as_of") -> Buckets | None:
+        """The bucket list of a snapshot; None if the snapshot is stored in one piece."""
+        path = self.snapshot_path(layer, table, d, column)
+        number, kind = _last_state(file_names(spark, path))
+        if kind != "buckets":
+            return None
+        state = json.loads(read_text(spark, f"{path}/_buckets-{number}"))
+        folders = {int(b): folder for b, folder in state["folders"].items()}
+        return Buckets(state["count"], folders, StructType.fromJson(state["schema"]))
+
+    def read_bucket_rows(self, spark: SparkSession, layer: str, table: str, buckets: Buckets, chosen: list[int]) -> DataFrame:
+        """The rows of the chosen buckets; others are not opened."""
+        base = self.table_path(layer, table)
+        paths = [f"{base}/{buckets.folders[b]}" for b in chosen if b in buckets.folders]
+        return spark.read.schema(buckets.schema).parquet(*paths) if paths else spark.createDataFrame([], buckets.schema)
+
+    def write_buckets(self, spark: SparkSession, layer: str, table: str, d: dt.date, buckets: Buckets, column: str = "as_of") -> None:
+        """Store a snapshot's bucket list, by which readers see all of a change or nothing of it."""
+        path = self.snapshot_path(layer, table, d, column)
+        names = file_names(spark, path)
+        text = json.dumps({"count": buckets.count, "folders": buckets.folders, "schema": buckets.schema.jsonValue()})
+        if not create_text(spark, f"{path}/_buckets-{_last_state(names)[0] + 1}", text):
+            raise RuntimeError(f"another writer changed {path}")
+        if SUCCESS not in names:
+            write_text(spark, f"{path}/{SUCCESS}", "")
+
     def read_newest(
         self,
         spark: SparkSession,

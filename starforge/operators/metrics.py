@@ -405,3 +405,58 @@ def sales_star_view(fact: DataFrame, products: DataFrame, customers: DataFrame)
             "customer_name",
         )
     )
+
+
+def sales_by_version(fact: DataFrame, versions: DataFrame, key: str = "product_id", slices: int = 16) -> DataFrame:
+    """Orders, items and revenue of every version of a dimension, by the version in force at the order time.
+
+    A version holds from its start_date until just before its end_date; a key's first version also covers
+    all earlier time. Versions without sales have 0 orders and null sums. Lines without a time, or with an
+    unknown key, belong to none.
+
+    Lines are first added up per order. Orders of a key are then dealt over `slices` tasks, each of which
+    gets the key's versions, so that a best-seller does not end up in one task.
+    """
+    per_order = (
+        fact.where(F.col(key).isNotNull() & F.col("ordered_at").isNotNull())
+        .groupBy(key, "order_id", "ordered_at")
+        .agg(F.sum("quantity").alias("items"), F.sum(line_revenue()).alias("revenue"))
+    )
+    first = F.col("start_date") == F.min("start_date").over(Window.partitionBy(key))
+    periods = stored(versions.select(key, "start_date", "end_date", F.col("price").alias("list_price"), first.alias("_first")), "periods")
+    dealt = periods.select(key, "start_date", "end_date", "_first", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice"))
+    in_force = (F.col("_first") | (F.col("ordered_at") >= F.col("start_date"))) & (
+        F.col("end_date").isNull() | (F.col("ordered_at") < F.col("end_date"))
+    )
+    sums = (
+        per_order.withColumn("_slice", F.pmod(F.xxhash64("order_id"), F.lit(slices)).cast("int"))
+        .join(dealt, [key, "_slice"])
+        .where(in_force)
+        .groupBy(key, "start_date")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
+    )
+    return periods.join(sums, [key, "start_date"], "left").select(
+        key, "start_date", "end_date", "list_price", F.coalesce("orders", F.lit(0)).alias("orders"), "items",
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def person_sales(persons: DataFrame, customers: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row per person with its ids, its surviving name and email, and its joint orders and revenue.
+
+    `persons` maps every customer id to its person (customer_id, person_id), and `customers` holds one row
+    per id (id, name, email, _loaded_at). Name and email each are the person's last loaded value that is not
+    null, of the smallest id among equals. Sales are added up per customer and order before they meet the map.
+    """
+    newest = lambda c: F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("_loaded_at", -F.col("id"))))
+    masters = customers.join(persons, F.col("id") == F.col("customer_id")).groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("customer_ids"), newest("name").alias("name"), newest("email").alias("email")
+    )
+    # An order has one customer, so the orders of a person's ids are different ones.
+    orders = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id").agg(F.sum(line_revenue()).alias("revenue"))
+    per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    sales = per_customer.join(persons, "customer_id").groupBy("person_id").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    return masters.join(sales, "person_id", "left").select(
+        "person_id", "customer_ids", "name", "email", F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import normalize_email, parse_order_time, to_money
-from starforge.lake import Lake, new_lake
+from starforge.lake import Lake, is_complete, list_dirs, new_lake
 from starforge.model import CUSTOMER_TRACKED, PRODUCT_DIM_COLUMNS, PRODUCT_TRACKED
 from starforge.operators import quality
 from starforge.operators.incremental import (
@@ -29,7 +29,8 @@ from starforge.operators.incremental import (
     new_orders_summary,
     next_watermark,
 )
-from starforge.operators.sales import date_dimension
+from starforge.operators.metrics import sales_by_version
+from starforge.operators.sales import date_dimension, sales_lines
 from starforge.operators.scd2 import current_versions, scd2_history, scd2_step, versions_valid_at
 from starforge.operators.versions import latest_per_key, per_extract_state
 from starforge.plans.silver import StaleDateError, build_silver, run_time
@@ -39,6 +40,7 @@ GOLD_TABLES = ("dim_date", "dim_customer", "dim_product", "fact_sales")
 GOLD_SOURCES = ("customers", "products", "shop_orders", "order_items")
 FACT_TABLE = "fact_sales"
 CHECKPOINTS = "checkpoints/fact_sales"
+REPAIRS = "fact_repairs"
 
 
 class IncompleteRunError(RuntimeError):
@@ -95,6 +97,9 @@ def load_fact_date(
     if orders is not None:
         new = after_watermark(orders, mark)
         new_count, new_mark = new_orders_summary(new)
+        repaired = repaired_lines(spark, lake)
+        if items is not None and repaired is not None:
+            items = items.join(repaired.select(F.col("line_id").alias("id")), "id", "left_anti")
         if new_count and items is not None:
             counter = Observation(f"fact_{d.isoformat()}")
             rows = fact_increment(new, items).observe(counter, F.count(F.lit(1)).alias("rows"))
@@ -114,18 +119,36 @@ def load_fact_date(
     return checkpoint
 
 
+def repair_folders(spark: SparkSession, lake: Lake) -> list[tuple[str, dt.date]]:
+    """(path, load date) of every complete repair of the fact."""
+    base = lake.table_path("gold", REPAIRS)
+    found = [(f"{base}/{day}/{run}", dt.date.fromisoformat(day.partition("=")[2])) for day in list_dirs(spark, base) for run in list_dirs(spark, f"{base}/{day}")]
+    return [(path, d) for path, d in found if is_complete(spark, path)]
+
+
+def repaired_lines(spark: SparkSession, lake: Lake, at_or_before: dt.date | None = None) -> DataFrame | None:
+    """Lines that repairs appended to the fact, with line_id, reason and load_date; None without any."""
+    paths = [path for path, d in repair_folders(spark, lake) if at_or_before is None or d <= at_or_before]
+    if not paths:
+        return None
+    return spark.read.option("basePath", lake.table_path("gold", REPAIRS)).parquet(*paths).drop("repair")
+
+
 def read_fact(spark: SparkSession, lake: Lake, at_or_before: dt.date | None = None) -> DataFrame:
-    """The fact rows appended by completed runs (those with a checkpoint), with load_date."""
+    """The fact rows appended by completed runs (those with a checkpoint) and repairs, with load_date."""
     done = set(lake.snapshot_dates(spark, "gold", CHECKPOINTS))
     partitions = [p for p in lake.snapshot_dates(spark, "gold", FACT_TABLE, "load_date") if p in done]
     if at_or_before is not None:
         partitions = [p for p in partitions if p <= at_or_before]
     columns = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
-    if not partitions:
-        return spark.createDataFrame([], FACT_SCHEMA + ", load_date date")
-    base = lake.table_path("gold", FACT_TABLE)
-    paths = [f"{base}/load_date={p.isoformat()}" for p in partitions]
-    return spark.read.option("basePath", base).parquet(*paths).select(*columns, "load_date")
+    if partitions:
+        base = lake.table_path("gold", FACT_TABLE)
+        paths = [f"{base}/load_date={p.isoformat()}" for p in partitions]
+        fact = spark.read.option("basePath", base).parquet(*paths).select(*columns, "load_date")
+    else:
+        fact = spark.createDataFrame([], FACT_SCHEMA + ", load_date date")
+    repaired = repaired_lines(spark, lake, at_or_before)
+    return fact if repaired is None else fact.unionByName(repaired.select(*columns, "load_date"))
 
 
 # --- one gold run ----------------------------------------------------------------------------
@@ -215,7 +238,7 @@ def gate_report(spark: SparkSession, lake: Lake, d: dt.date) -> DataFrame:
 # --- registered jobs -------------------------------------------------------------------------
 
 
-def _gold_lake(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> tuple[Lake, list[dt.date]]:
+def gold_lake(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> tuple[Lake, list[dt.date]]:
     lake = new_lake(spark, "gold")
     dates = build_silver(spark, source_dir, lake, tables)
     for d in dates:
@@ -223,7 +246,7 @@ def _gold_lake(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> t
     return lake, dates
 
 
-def _fact_lake(spark: SparkSession, source_dir: str) -> tuple[Lake, list[dt.date]]:
+def fact_lake(spark: SparkSession, source_dir: str) -> tuple[Lake, list[dt.date]]:
     """Silver orders and lines plus the incremental fact runs, for every extract date."""
     lake = new_lake(spark, "fact")
     dates = build_silver(spark, source_dir, lake, ("shop_orders", "order_items"))
@@ -234,13 +257,13 @@ def _fact_lake(spark: SparkSession, source_dir: str) -> tuple[Lake, list[dt.date
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver and gold for every extract date; row counts of the four gold tables."""
-    lake, _ = _gold_lake(spark, source_dir, GOLD_SOURCES)
+    lake, _ = gold_lake(spark, source_dir, GOLD_SOURCES)
     return gold_counts(spark, lake)
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality report on gold after the last extract date, whether or not the gate let it pass."""
-    lake, dates = _gold_lake(spark, source_dir, GOLD_SOURCES)
+    lake, dates = gold_lake(spark, source_dir, GOLD_SOURCES)
     try:
         return enforce(gate_report(spark, lake, dates[-1]))
     except quality.QualityGateError as failure:
@@ -257,19 +280,24 @@ def enforce(report: DataFrame) -> DataFrame:
 
 def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """All rows the watermark-based fact appended over the extract dates, with their load_date."""
-    lake, _ = _fact_lake(spark, source_dir)
+    lake, _ = fact_lake(spark, source_dir)
     return read_fact(spark, lake)
 
 
 def fact_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract date: the mark after the run, the new orders and the lines appended."""
-    lake, _ = _fact_lake(spark, source_dir)
+    lake, _ = fact_lake(spark, source_dir)
     return read_checkpoints(spark, lake)
 
 
 def missed_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales lines that no run of the watermark load appended, with the reason."""
-    lake, _ = _fact_lake(spark, source_dir)
+    lake, _ = fact_lake(spark, source_dir)
+    return missed_in(spark, source_dir, lake)
+
+
+def missed_in(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
+    """(line_id, order_id, reason) of the current sales lines that the watermark runs of a lake never appended."""
     raw_orders = read_table(spark, source_dir, "shop_orders")
     raw_items = read_table(spark, source_dir, "order_items")
     states = per_extract_state(raw_orders, "id").select(
@@ -298,6 +326,12 @@ def _product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each historical version of a product sold, to see what a change of price, name or text did."""
+    fact = sales_lines(read_table(spark, source_dir, "shop_orders"), read_table(spark, source_dir, "order_items"))
+    return sales_by_version(fact, _product_history(spark, source_dir))
+
+
 def _written(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     lake = new_lake(spark, table)
     path = lake.table_path("gold", table)
@@ -424,6 +458,19 @@ e AS (SELECT *, lead(start_date) OVER (PARTITION BY id ORDER BY start_date) AS e
 SELECT id AS product_id, name, description, price, stock, category_id, end_date IS NULL AS is_current,
        start_date, end_date FROM e"""
 
+SALES_BY_PRODUCT_VERSION_SQL = f"""WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY start_date) = 1 AS opening FROM ({SCD2_PRODUCTS_SQL})
+), s AS (
+  SELECT i.order_id, i.product_id, i.quantity, i.price, {_ORDER_TIME_SQL.format(c="o.ordered_at")} AS t
+  FROM (SELECT * FROM order_items QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1) i
+  JOIN (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1) o ON o.id = i.order_id
+)
+SELECT v.product_id, v.start_date, v.end_date, v.price AS list_price, count(DISTINCT s.order_id) AS orders,
+       sum(s.quantity) AS items, CAST(sum(s.quantity * s.price) AS DECIMAL(38,2)) AS revenue
+FROM v LEFT JOIN s ON s.product_id = v.product_id AND (v.opening OR s.t >= v.start_date)
+  AND s.t IS NOT NULL AND (v.end_date IS NULL OR s.t < v.end_date)
+GROUP BY ALL"""
+
 DIMENSION_AS_OF_SQL = f"""SELECT customer_id, name, email, start_date FROM ({SCD2_CUSTOMERS_SQL})
 WHERE start_date <= TIMESTAMP '2026-06-27 12:00:00'
   AND (end_date IS NULL OR TIMESTAMP '2026-06-27 12:00:00' < end_date)"""
@@ -494,6 +541,12 @@ SELECT s.line_id, s.order_id,
 FROM sales s JOIN first_seen f ON f.id = s.line_id
 WHERE NOT EXISTS (SELECT 1 FROM events e WHERE e.id = s.order_id AND e.d >= f.first_date)"""
 
+FACT_REPAIR_SQL = f"""SELECT m.line_id, m.reason, o.id AS order_id, o.customer_id,
+       {_ORDER_TIME_SQL.format(c="o.ordered_at")} AS ordered_at, o.status, i.product_id, i.quantity, i.price
+FROM ({MISSED_LATE_LINES_SQL}) m
+JOIN (SELECT * FROM order_items QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1) i ON i.id = m.line_id
+JOIN (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1) o ON o.id = i.order_id"""
+
 INVALID_VALUE_REPORT_SQL = rf"""WITH
 p AS (SELECT *, regexp_replace(price, '^\s+|\s+$', '', 'g') AS txt FROM products
       QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
@@ -516,7 +569,7 @@ def compact_table(spark: SparkSession, source_dir: str, target_bytes: int | None
     from starforge.lake import data_files
     from starforge.operators.layout import DEFAULT_TARGET_BYTES, compact, files_per_partition
 
-    lake, _ = _fact_lake(spark, source_dir)
+    lake, _ = fact_lake(spark, source_dir)
     base = lake.table_path("gold", FACT_TABLE)
     sizes = {
         d.isoformat(): sum(b for _, b in data_files(spark, f"{base}/load_date={d.isoformat()}"))
@@ -534,7 +587,7 @@ def zorder_fact(spark: SparkSession, source_dir: str, num_files: int = 16) -> Da
     """The sales fact clustered on customer_id and product_id together, in about `num_files` files."""
     from starforge.operators.layout import zorder
 
-    lake, _ = _fact_lake(spark, source_dir)
+    lake, _ = fact_lake(spark, source_dir)
     fact = read_fact(spark, lake)
     out = lake.table_path("gold", "fact_sales_zordered")
     zorder(fact, ["customer_id", "product_id"], num_files).write.mode("overwrite").parquet(out)

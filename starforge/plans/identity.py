@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import address_key, normalize_email
-from starforge.lake import work_root
+from starforge.lake import new_lake, work_root
 from starforge.operators.identity import cluster_sizes, components
+from starforge.operators.metrics import person_sales
+from starforge.operators.sales import sales_lines
 from starforge.operators.versions import latest_per_key
 from starforge.sources.shop import read_table
 
@@ -44,3 +46,20 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
         F.col("label").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )
+
+
+def customer_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(customer_id, person_id) of every customer id; a person is its smallest id. Written once, then read."""
+    ids = read_table(spark, source_dir, "customers").select(F.col("id").alias("customer_id")).distinct()
+    clusters = customer_identity_clusters(spark, source_dir).select("customer_id", "cluster_id")
+    persons = ids.join(clusters, "customer_id", "left").select("customer_id", F.coalesce("cluster_id", "customer_id").alias("person_id"))
+    path = new_lake(spark, "persons").table_path("gold", "customer_persons")
+    persons.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person: the ids that belong together, the values that survive, and their joint sales."""
+    customers = latest_per_key(read_table(spark, source_dir, "customers")).withColumn("email", normalize_email("email"))
+    fact = sales_lines(read_table(spark, source_dir, "shop_orders"), read_table(spark, source_dir, "order_items"))
+    return person_sales(customer_persons(spark, source_dir), customers, fact)

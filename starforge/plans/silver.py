@@ -9,10 +9,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.buckets import merge_into_buckets
 from starforge.lake import Lake, new_lake
 from starforge.model import TABLES
 from starforge.operators.cleaning import clean_table
-from starforge.operators.merge import upsert
 from starforge.sources.shop import extract_dates, read_table
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,9 @@ def refresh_silver_date(
 
     The slice is the table's rows with ingestion_date = d (a partition filter on the scan). Its
     latest row per id, cleaned, replaces the silver row of the same id; other silver rows stay.
-    The result is written as the table's snapshot for d, built from the newest snapshot strictly
-    before d, so a rerun of d yields the same rows. An empty slice writes nothing. A date older
+    The result is stored as the table's snapshot for d, built from the newest snapshot strictly
+    before d, so a rerun of d yields the same rows. Only the id buckets that hold a row of the slice
+    are read and written; the snapshot shares the files of all others with earlier ones. An empty slice writes nothing. A date older
     than the newest snapshot of any of the tables is rejected before anything is written.
     Returns the snapshot paths written.
     """
@@ -64,8 +65,8 @@ def refresh_silver_date(
             log.info("silver %s: no rows for %s, left unchanged", table, d)
             continue
         cleaned = clean_table(batch, table, updated_at=stamp, rules=None if rules is None else rules.get(table, {}))
-        prior = lake.read_newest(spark, "silver", table, before=d)
-        written[table] = lake.write_snapshot(upsert(prior, cleaned, ["id"]), "silver", table, d)
+        merge_into_buckets(spark, lake, "silver", table, d, cleaned, ids=batch.select("id"))
+        written[table] = lake.snapshot_path("silver", table, d)
     return written
 
 
@@ -90,10 +91,10 @@ def source_bronze(spark: SparkSession, source_dir: str) -> Bronze:
 
 
 def build_silver(
-    spark: SparkSession, source_dir: str, lake: Lake, tables: Sequence[str] = TABLES
+    spark: SparkSession, source_dir: str, lake: Lake, tables: Sequence[str] = TABLES, before: dt.date | None = None
 ) -> list[dt.date]:
-    """Refresh silver for every extract date of the tables, in ascending order."""
-    dates = extract_dates(spark, source_dir, tables)
+    """Refresh silver for every extract date of the tables, or those before a date, in ascending order."""
+    dates = [d for d in extract_dates(spark, source_dir, tables) if before is None or d < before]
     bronze = source_bronze(spark, source_dir)
     for d in dates:
         refresh_silver_date(spark, lake, bronze, d, tables)
@@ -105,3 +106,25 @@ def refresh_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = new_lake(spark, "silver")
     build_silver(spark, source_dir, lake)
     return silver_counts(spark, lake)
+
+
+MERGED_DATE = dt.date(2026, 6, 27)
+
+
+def silver_bucket_merge(spark: SparkSession, source_dir: str, d: dt.date = MERGED_DATE, count: int | None = None) -> DataFrame:
+    """Silver orders after the extract of date d is merged into those of earlier dates, bucket by bucket."""
+    lake = new_lake(spark, "bucket-merge")
+    build_silver(spark, source_dir, lake, ("shop_orders",), before=d)
+    batch = read_table(spark, source_dir, "shop_orders").where(F.col("ingestion_date") == F.lit(d))
+    merge_into_buckets(spark, lake, "silver", "shop_orders", d, clean_table(batch, "shop_orders", run_time(d)), batch.select("id"), count=count)
+    merged = lake.read_newest(spark, "silver", "shop_orders")
+    if merged is None:
+        merged = clean_table(batch, "shop_orders")
+    return merged.select("id", "customer_id", "ordered_at", "status", "ingestion_date")
+
+
+SILVER_BUCKET_MERGE_SQL = r"""SELECT id, customer_id,
+  CASE WHEN regexp_full_match(ordered_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_cast(replace(ordered_at, 'T', ' ') AS TIMESTAMP) END AS ordered_at, status, ingestion_date
+FROM shop_orders WHERE ingestion_date <= DATE '2026-06-27'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1"""

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.identity import cluster_sizes, components
+from starforge.operators.sales import sales_lines
+from starforge.plans import identity
 from starforge.plans.identity import customer_identity_clusters, identity_keys
+from starforge.sources.shop import read_table
 
 T0 = dt.datetime(2025, 1, 1)
 T1 = dt.datetime(2025, 1, 2)
@@ -134,3 +137,28 @@ def test_hot_key_shared_by_a_third_of_customers(spark):
     assert sizes[0] == 3000
     assert len(sizes) == 1 + 3000
     assert all(size == 2 for label, size in sizes.items() if label != 0)
+
+
+def test_customer_master_keeps_every_id_and_sale_once(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    rows = {r.person_id: r for r in identity.customer_master(spark, source).collect()}
+    versions = {}
+    for r in read_table(spark, source, "customers").orderBy("_loaded_at").collect():
+        versions[r.id] = r
+    person = {i: i for i in versions}
+    person |= {r.customer_id: r.cluster_id for r in identity.customer_identity_clusters(spark, source).collect()}
+    orders, revenue = {}, {}
+    fact = sales_lines(read_table(spark, source, "shop_orders"), read_table(spark, source, "order_items"))
+    for r in fact.where("customer_id IS NOT NULL").collect():
+        if r.customer_id in person:
+            p = person[r.customer_id]
+            orders.setdefault(p, set()).add(r.order_id)
+            if r.quantity is not None and r.price is not None:
+                revenue[p] = revenue.get(p, 0) + r.quantity * r.price
+    assert set(rows) == set(person.values())
+    for p, r in rows.items():
+        ids = sorted((v for i, v in versions.items() if person[i] == p), key=lambda v: (-v._loaded_at.timestamp(), v.id))
+        assert r.customer_ids == len(ids)
+        assert r.name == next((v.name for v in ids if v.name is not None), None)
+        assert r.email == next((v.email.strip(" ").lower() for v in ids if v.email is not None), None)
+        assert (r.orders, r.revenue) == (len(orders.get(p, ())), revenue.get(p))
