@@ -89,6 +89,8 @@ def test_repeated_and_similar_lines_stay_once(spark):
         (4, None), (5, ""), (6, "Call 555"), (7, "call 123."), (8, " ".join(words[::-1])),
     ]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_lines", F.lit("x"))
+    df = df.withColumns({c: F.lit("own") for c in ("document", "gone", "n", "key")})
+    assert {(r.document, r.gone, r.n, r.key) for r in remove_repeated_lines(df).collect()} == {("own",) * 4}
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in remove_repeated_lines(df).collect()}
     assert got[1] == (rows[0][1], 3, 0)
     assert got[2] == ("\nonly two", 4, 2)
