@@ -61,12 +61,11 @@ def refresh_silver_date(
     written = {}
     for table in tables:
         batch = bronze(table).where(F.col("ingestion_date") == F.lit(d))
-        if batch.isEmpty():
-            log.info("silver %s: no rows for %s, left unchanged", table, d)
-            continue
         cleaned = clean_table(batch, table, updated_at=stamp, rules=None if rules is None else rules.get(table, {}))
-        merge_into_buckets(spark, lake, "silver", table, d, cleaned, ids=batch.select("id"))
-        written[table] = lake.snapshot_path("silver", table, d)
+        if merge_into_buckets(spark, lake, "silver", table, d, cleaned, ids=batch.select("id")):
+            written[table] = lake.snapshot_path("silver", table, d)
+        else:
+            log.info("silver %s: no rows for %s, left unchanged", table, d)
     return written
 
 
