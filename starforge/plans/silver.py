@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from starforge.sources.shop import extract_dates, read_table
 
 log = logging.getLogger(__name__)
 
+#: Tables whose extracts are merged side by side.
+TABLES_AT_ONCE = 5
+
 Bronze = Callable[[str], DataFrame]
 
 
@@ -58,15 +62,19 @@ def refresh_silver_date(
     if newest is not None and d < newest:
         raise StaleDateError(f"extract date {d} is older than the newest silver snapshot {newest}")
     stamp = updated_at or run_time(d)
-    written = {}
-    for table in tables:
+
+    def refresh(table: str) -> str | None:
         batch = bronze(table).where(F.col("ingestion_date") == F.lit(d))
         cleaned = clean_table(batch, table, updated_at=stamp, rules=None if rules is None else rules.get(table, {}))
         if merge_into_buckets(spark, lake, "silver", table, d, cleaned, ids=batch.select("id")):
-            written[table] = lake.snapshot_path("silver", table, d)
-        else:
-            log.info("silver %s: no rows for %s, left unchanged", table, d)
-    return written
+            return lake.snapshot_path("silver", table, d)
+        log.info("silver %s: no rows for %s, left unchanged", table, d)
+        return None
+
+    # Tables do not depend on each other, and small ones leave most of the cluster idle.
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        written = dict(zip(tables, pool.map(refresh, tables)))
+    return {table: path for table, path in written.items() if path is not None}
 
 
 def silver_counts(spark: SparkSession, lake: Lake, tables: Sequence[str] = TABLES, at_or_before=None) -> DataFrame:
