@@ -20,7 +20,7 @@ from starforge.lake import Lake, exists
 LAYER = "hourly_revenue"
 
 
-def _as_utc(time: Column) -> Column:
+def as_utc(time: Column) -> Column:
     """The instant that a zone-free time names in UTC. Watermarks need an instant, and hours must not
     depend on the session's zone."""
     return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
@@ -33,7 +33,7 @@ def _from_utc(instant: Column) -> Column:
 def hourly_revenue(lines: DataFrame, orders: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Windowed revenue over a stream of order lines; `orders` holds id and a parsed ordered_at."""
     timed = lines.join(
-        orders.select(F.col("id").alias("order_id"), _as_utc(F.col("ordered_at")).alias("event_time")),
+        orders.select(F.col("id").alias("order_id"), as_utc(F.col("ordered_at")).alias("event_time")),
         "order_id",
     ).where(F.col("event_time").isNotNull())
     return (
