@@ -122,6 +122,20 @@ def test_no_similar_line_of_ordinary_length_is_missed(spark):
     assert all(got[i] == i % 2 for i in range(600))
 
 
+def test_without_a_limit_long_similar_lines_always_share_a_listed_pair():
+    rng = random.Random(6)
+    vocabulary = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
+    ranks = np.random.default_rng(6).integers(0, 16, 1 << 22).astype(np.uint8)
+    for _ in range(200):
+        line = rng.choices(vocabulary, k=rng.randrange(60, 300))
+        other = list(line)
+        # A fifth of the words is changed, evenly spread, which breaks the most pairs.
+        for i in range(2, len(line) - len(line) % 5, 5):
+            other[i] = "changed" + chr(97 + i % 26)
+        found = lines.BatchLines(pa.array([" ".join(line), " ".join(other)])).first_pairs(ranks, 0.8, None).to_pylist()
+        assert len(found[0]) == len(line) * 2 // 5 + 1 and set(found[0]) & set(found[1])
+
+
 def test_many_similar_lines_become_one_group(spark):
     words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
     lines = [" ".join(words[:i] + ["changed"] + words[i + 1 :]) for i in range(0, 400, 8)]
