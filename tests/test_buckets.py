@@ -7,6 +7,7 @@ import pytest
 from starforge.buckets import merge_into_buckets
 from starforge.lake import new_lake, withdraw
 from starforge.operators.merge import upsert
+from starforge.plans.silver import refresh_silver_date
 
 D = [dt.date(2026, 1, d) for d in range(1, 5)]
 SCHEMA = "id long, name string"
@@ -62,3 +63,36 @@ def test_a_stopped_or_withdrawn_run_is_not_read(spark, monkeypatch):
     assert lake.snapshot_dates(spark, "silver", "t") == D[:1]
     merge_into_buckets(spark, lake, "silver", "t", D[1], batches[2])
     assert _rows(lake.read_newest(spark, "silver", "t")) == _rows(upsert(batches[0], batches[2]))
+
+
+@pytest.mark.parametrize("waiting", [3, 100])
+def test_small_batches_wait_beside_the_buckets(spark, waiting):
+    lake, batches = new_lake(spark, "buckets"), _batches(spark)
+    states, whole = [], None
+    for d, batch in zip(D, batches):
+        merge_into_buckets(spark, lake, "silver", "t", d, batch, count=5, waiting=waiting)
+        whole = upsert(whole, batch)
+        assert _rows(lake.read_newest(spark, "silver", "t")) == _rows(whole)
+        states.append(lake.read_buckets(spark, "silver", "t", d))
+    # Two rows wait; with two more they are too many for a limit of three and move into their buckets.
+    assert states[1].folders == states[0].folders and states[1].waiting_rows == 2
+    assert (states[2].folders == states[0].folders) == (waiting == 100)
+    # A large batch takes those that wait along; repeating it changes nothing, and earlier states stay.
+    for _ in range(2):
+        merge_into_buckets(spark, lake, "silver", "t", D[3], batches[0].limit(20), waiting=waiting if waiting == 3 else 10)
+        assert lake.read_buckets(spark, "silver", "t", D[3]).waiting is None
+        assert _rows(lake.read_newest(spark, "silver", "t")) == _rows(upsert(whole, batches[0].limit(20)))
+    assert _rows(lake.read_snapshot(spark, "silver", "t", D[2])) == _rows(whole)
+
+
+def test_a_silver_run_writes_the_rows_of_its_extract_only(spark):
+    lake = new_lake(spark, "silver")
+    first = [(i, f"name {i}", None, D[0], dt.datetime(2026, 1, 1)) for i in range(500)]
+    second = [(i, "changed", None, D[1], dt.datetime(2026, 1, 2)) for i in range(0, 500, 50)]
+    schema = "id long, name string, description string, ingestion_date date, _loaded_at timestamp_ntz"
+    bronze = spark.createDataFrame(first + second, schema)
+    for d in D[:2]:
+        refresh_silver_date(spark, lake, lambda table: bronze, d, ("categories",))
+    assert spark.read.option("recursiveFileLookup", True).parquet(lake.snapshot_path("silver", "categories", D[1])).count() == len(second)
+    rows = lake.read_newest(spark, "silver", "categories")
+    assert rows.count() == 500 and rows.where("name = 'changed'").count() == len(second)
