@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from starforge.lake import Lake
+from starforge.operators.incremental import fact_increment
 from starforge.plans import gold
 from starforge.plans.silver import refresh_silver_date
 
@@ -111,3 +112,16 @@ def test_missed_lines_reasons(spark, tmp_path):
     first = i.groupBy(F.col("id").alias("line_id")).agg(F.min("ingestion_date").alias("first_date"))
     got = sorted(tuple(r) for r in missed_lines(states, marks_with_previous(gold.read_checkpoints(spark, lake)), lines, first, now).collect())
     assert got == [(102, 12, "no_time"), (103, 10, "late_line"), (104, 13, "late_order")]
+
+
+def test_few_new_orders_leave_the_lines_where_they_are(spark):
+    orders = spark.range(5).selectExpr("id", "id customer_id", "timestamp_ntz'2026-01-01' ordered_at", "'new' status")
+    items = spark.range(100).selectExpr("id", "id % 10 order_id", "id product_id", "1 quantity", "cast(1 as decimal(10,2)) price")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        few = fact_increment(orders, items, few=True)
+        assert few.count() == fact_increment(orders, items).count() == 50
+        assert "hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
