@@ -18,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from starforge.lake import stored
 from starforge.operators.components import connected_components
 
-#: Vectors of a block, on average, and rows of a tile that are multiplied at once.
+#: Vectors of a block, on average, and rows of a tile that are worked on at once, so that tiles full of links need little memory.
 BLOCK = 4096
-STRIP = 1024
+STRIP = 256
 
 
 def codes_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,9 +69,12 @@ def smallest_joined(links: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) ->
     inner = links[np.ix_(rows, columns)]
     a, b = ids_a[rows], ids_b[columns]
     most = np.iinfo(np.int64).max
+    strips = [slice(top, top + STRIP) for top in range(0, len(rows), STRIP)]
     while len(rows):
-        new_b = np.minimum(b, np.where(inner, a[:, None], most).min(0))
-        new_a = np.minimum(a, np.where(inner, new_b, most).min(1))
+        new_b = b
+        for s in strips:
+            new_b = np.minimum(new_b, np.where(inner[s], a[s, None], most).min(0))
+        new_a = np.minimum(a, np.concatenate([np.where(inner[s], new_b, most).min(1) for s in strips]))
         if (new_a == a).all() and (new_b == b).all():
             break
         a, b = new_a, new_b
@@ -91,7 +95,9 @@ def similar_vectors(df: DataFrame, threshold: float = 0.9, vector: str = "embedd
     null, all zero or hold null or non-finite numbers link with nothing, nor do vectors of different
     length with each other, nor rows without an id. Rows that repeat an id and a vector link too.
     """
-    rows = df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    # Single precision, where vectors come in it, holds the same numbers in half the memory; tiles compute in double.
+    single = df.schema[vector].dataType == ArrayType(FloatType(), df.schema[vector].dataType.containsNull)
+    rows = df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<float>" if single else "array<double>").alias("vector"))
     usable = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("vector")))
     distinct = stored(
         usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
@@ -142,7 +148,14 @@ def _tiles(distinct: DataFrame, threshold: float) -> DataFrame:
 def _side(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = column.flatten()
     ids, copies, vectors = (rows.field(i) for i in range(3))
-    return ids.to_numpy(), copies.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
+    return ids.to_numpy(), copies.to_numpy(), vectors.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+
+
+def _linked_copies(links: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """For each row of `links`, the copies of all that it is linked with."""
+    kind = np.float32 if copies.sum() < 1 << 24 else np.int64
+    copies = copies.astype(kind)
+    return np.concatenate([links[top : top + STRIP].astype(kind) @ copies for top in range(0, len(links), STRIP)])
 
 
 def _tile(cell: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
@@ -153,10 +166,10 @@ def _tile(cell: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     if same:
         np.fill_diagonal(links, False)
     joined_a, joined_b = smallest_joined(links, ids_a, ids_b)
-    count_a = links.astype(np.float32) @ copies_b.astype(np.float32) if copies_b.sum() < 1 << 24 else links @ copies_b
+    count_a = _linked_copies(links, copies_b)
     parts = [(ids_a, count_a, joined_a)]
     if not same:
-        count_b = copies_a.astype(np.float32) @ links.astype(np.float32) if copies_a.sum() < 1 << 24 else copies_a @ links
+        count_b = _linked_copies(links.T, copies_a)
         parts.append((ids_b, count_b, joined_b))
     ids, counts, joined = (np.concatenate(x) for x in zip(*parts))
     linked = counts > 0

@@ -4,8 +4,10 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,22 @@ def test_copied_examples_are_told_from_live_secrets(spark):
     clean = {r.repo: r.text for r in redact_secrets(df, "owner", "repo").collect()}
     assert clean[9] == "my [removed] and token=[removed]" and clean[0] == f"see {SAMPLE} there" and clean[11] is None
     assert scan_secrets(df.limit(0), "owner", "repo").count() == 0
+
+
+def test_a_tile_full_of_links_needs_little_memory():
+    rng = np.random.default_rng(0)
+    near = rng.normal(size=16) + rng.normal(size=(4096, 16)) * 0.05
+
+    def side(first):
+        vectors = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, 16), pa.int32()), pa.array(near.ravel()))
+        rows = pa.StructArray.from_arrays([pa.array(np.arange(4096) * 2 + first), pa.array(np.ones(4096, np.int64)), vectors], ["id", "copies", "vector"])
+        return pa.ListArray.from_arrays(pa.array([0, 4096], pa.int32()), rows)
+
+    cell = pa.RecordBatch.from_arrays([pa.array([0]), pa.array([1]), side(0), side(1)], ["i", "j", "a", "b"])
+    tracemalloc.start()
+    try:
+        found = embeddings._tile(cell, 0.9)
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+    assert set(found.column("joined").to_pylist()) == {0} and found.num_rows == 8192
