@@ -153,3 +153,14 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {i for i in range(300) if i % 3} <= {r.doc_id for r in out} <= {i for i in range(300) if i % 3} | {500}
     assert max(r.offset + r.length for r in out) <= corpus_pipeline.SEQUENCE_TOKENS
     assert all(len(r.ids) == 4 * r.length for r in out)
+
+
+def test_long_lines_are_found_whichever_of_their_word_pairs_are_edited(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(150)]
+    batch = lines.BatchLines(pa.array([" ".join(words)]))
+    first = set(batch.first_pairs(np.zeros(1 << 22, np.uint8), 0.8, 21).to_pylist()[0])
+    pairs = (batch.pairs()[1] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32).tolist()
+    edited = [f"x{w}" if i < 149 and pairs[i] in first else w for i, w in enumerate(words)]
+    assert sum(a != b for a, b in zip(words, edited)) == 21
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_lines(df).collect()} == {1: 0, 2: 1}
