@@ -2,8 +2,8 @@
 
 Counts of words are taken over all texts to learn from, and give those of subword ids. The most frequent
 ids are a class each, the others share the remaining classes. The model predicts the class of the next id
-from the ids before it; the counts say how likely the id is within its class. Only the counts grow
-with the corpus; the model has a fixed size.
+from the ids before it; the counts say how likely the id is within its class. Both learn from every text
+they are given; the model has a fixed size.
 
 The model learns in rounds. In each, every task starts from the same weights and trains on its own share of
 the windows, and the mean of all results starts the next round. Means are taken by groups of tasks in
@@ -35,8 +35,8 @@ COUNTED_WORDS = 1 << 19
 #: Classes of ids, and how many of these hold more than one id.
 CLASSES = 1024
 SHARED_CLASSES = 128
-#: One text in so many trains the model, in so many rounds; a task of a round trains on so many windows.
-TRAINED = 16
+#: One text in so many trains the model (1: all of them), in so many rounds; a task of a round trains on so many windows.
+TRAINED = 1
 ROUNDS = 4
 TASK_WINDOWS = 8192
 #: Results that are averaged at once.
@@ -152,13 +152,15 @@ def _unflat(data: np.ndarray, like: Weights) -> Weights:
 
 
 def train_model(texts: DataFrame, document, classes, end: int, text: str = "text") -> Weights:
-    """Weights learned from one text in TRAINED; `document` and `classes` are broadcast."""
+    """Weights learned from all `texts`; `document` and `classes` are broadcast."""
 
     def cut(batch: pa.RecordBatch) -> list:
         ids, lengths = _encoded(document.value, [split_words(t) for t in as_bytes(batch.column("text"))], end)
         # Texts follow each other, so that short ones fill whole windows as well.
         kinds = classes.value.of[np.append(end, ids)]
         starts = np.arange(0, len(ids) - WINDOW + 1, WINDOW)
+        if len(ids) > WINDOW and len(ids) % WINDOW:
+            starts = np.append(starts, len(ids) - WINDOW)
         rows = [kinds[s : s + WINDOW + 1].tobytes() for s in starts.tolist()]
         return [pa.array(rows, pa.binary()), pa.array(np.arange(len(rows)) % ROUNDS, pa.int32())]
 

@@ -91,3 +91,10 @@ def test_windows_score_each_place_once_and_never_look_ahead():
     seen[1, :20] = seen[0, :20]
     chances = log_chances(w, seen, np.zeros_like(seen), np.ones(seen.shape, bool)).reshape(2, -1)
     assert np.allclose(chances[0, :20], chances[1, :20], atol=1e-5) and not np.allclose(chances[0, 20:], chances[1, 20:], atol=1e-3)
+
+
+def test_the_model_learns_from_every_text(spark, monkeypatch):
+    seen, learn = [], language.train_model
+    monkeypatch.setattr(language, "train_model", lambda texts, *a: seen.append(texts.count()) or learn(texts, *a))
+    _scored(spark, [f"text {i}" for i in range(60)], [i < 50 for i in range(60)])
+    assert seen == [50]
