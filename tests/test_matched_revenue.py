@@ -46,6 +46,20 @@ def test_lines_and_orders_wait_for_each_other(spark):
     assert _arrive(spark, lake, [(6, 2, 1, five, _day(9))], [(7, ten, _day(9))]) == both
 
 
+def test_rows_that_wait_take_no_memory_between_batches(spark):
+    lake = new_lake(spark, "t-matched-state")
+    found = []
+    for name, schema in (("lines", LINES), ("orders", ORDERS)):
+        path = lake.table_path("arrivals", name)
+        # Made-up: one line and one order that do not belong together.
+        row = (1, 2, 1, Decimal("5.00"), _day(1)) if name == "lines" else (3, _day(1), _day(1))
+        spark.createDataFrame([row], schema).write.parquet(path)
+        found.append(spark.readStream.schema(schema).parquet(path))
+    query = start_matched_revenue(lake, *found)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] >= 2 and query.lastProgress["stateOperators"] == []
+
+
 def test_all_extracts_equal_batch_sums(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     lake = new_lake(spark, "t-matched-all")
