@@ -144,6 +144,23 @@ def test_many_similar_lines_become_one_group(spark):
     assert left[0] == lines[0] and len(left) <= 5
 
 
+def test_word_pairs_are_compared_part_by_part(spark, monkeypatch):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[1:]))], "doc_id long, text string")
+    listed, store = [], lines.stored
+
+    def watched(rows, name):
+        out = store(rows, name)
+        if name == "listed-lines":
+            listed.append({r.key % 3 for r in out.collect()})
+        return out
+
+    monkeypatch.setattr(lines, "stored", watched)
+    monkeypatch.setattr(lines, "PART_LINES", 1)
+    assert sum(r.n_removed for r in remove_repeated_lines(df).collect()) == 1
+    assert len(listed) == 3 and len(set().union(*listed)) > 1 and all(len(parts) <= 1 for parts in listed)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, t, "en", f"s{i % 4}", len(t)) for i, t in _corpus()]
     rows += [(500, rows[1][1] + "\nlast line", "en", "s1", 1), (501, None, None, None, None)]
