@@ -7,6 +7,7 @@ import pytest
 from starforge.buckets import merge_into_buckets
 from starforge.lake import new_lake, withdraw
 from starforge.operators.merge import upsert
+from starforge.operators.versions import latest_per_key
 from starforge.plans.silver import refresh_silver_date
 
 D = [dt.date(2026, 1, d) for d in range(1, 5)]
@@ -42,6 +43,21 @@ def test_rows_equal_a_full_rewrite_and_untouched_buckets_stay(spark, count):
     assert _rows(lake.read_snapshot(spark, "silver", "t", D[0])) == _rows(_batches(spark)[0])
 
 
+def test_rows_of_a_new_table_are_shuffled_once(spark):
+    lake, plans = new_lake(spark, "buckets"), []
+    rows = spark.createDataFrame([(i % 50, f"v{i // 50}-{i}", i // 50) for i in range(150)], SCHEMA + ", _loaded_at int")
+
+    def newest(df, keys=("id",)):
+        out = latest_per_key(df, keys)
+        plans.append((tuple(keys), out._jdf.queryExecution().executedPlan().toString().count("Exchange ")))
+        return out
+
+    written = merge_into_buckets(spark, lake, "silver", "t", D[0], newest(rows), versions=rows, newest=newest)
+    assert plans[1:] == [(("_bucket", "id"), 1)] and len(written) == 8
+    table = lake.read_newest(spark, "silver", "t")
+    assert _rows(table) == [(i, f"v2-{i + 100}") for i in range(50)] and table.columns == rows.columns
+
+
 def test_a_snapshot_in_one_piece_is_dealt_into_buckets(spark):
     lake, batches = new_lake(spark, "buckets"), _batches(spark)
     lake.write_snapshot(batches[0], "silver", "t", D[0])
