@@ -6,6 +6,7 @@ import time
 import pytest
 
 from starforge.functions import parse_order_time
+from starforge.operators import quality
 from starforge.operators.quality import QualityGateError, quality_report
 from starforge.plans.gold import enforce
 from starforge.sources.landing import first_load
@@ -38,3 +39,19 @@ def test_first_load_in_another_zone_than_the_session(spark, monkeypatch):
 def test_order_time_with_a_line_break_is_no_time(spark):
     df = spark.createDataFrame([("2025-01-31 10:20:30\n",), ("2025-01-31 10:20:30",)], "t string")
     assert [r[0] for r in df.select(parse_order_time("t")).collect()] == [None, dt.datetime(2025, 1, 31, 10, 20, 30)]
+
+
+def test_checks_do_not_shuffle_the_fact(spark):
+    fact = spark.range(1000).selectExpr(
+        "id AS order_id", "if(id = 7, null, id % 10) AS customer_id", "id % 5 AS product_id", "1 AS quantity", "1.0 AS price")
+    customers, products = spark.range(9).toDF("customer_id"), spark.range(5).toDF("product_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")  # less than the dimensions, more than the orphans
+        checked = quality.broken_checks(fact, customers, products)
+        assert "SortMergeJoin" not in checked._jdf.queryExecution().executedPlan().toString()
+        found = {r["check"]: r.violations for r in quality_report(fact, customers, products).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {"null_keys": 1, "orphan_customers": 101, "orphan_products": 0, "value_ranges": 0}
+    assert quality.orphans(fact, customers, "customer_id").first().violations == 101
