@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starforge import lake
 from starforge.llm import lines
 from starforge.llm.lines import remove_repeated_lines
 from starforge.llm.rules import COUNTS, count_text, judge_documents, keep_good_documents
@@ -161,6 +162,15 @@ def test_word_pairs_are_compared_part_by_part(spark, monkeypatch):
     assert len(listed) == 3 and len(set().union(*listed)) > 1 and all(len(parts) <= 1 for parts in listed)
 
 
+def test_only_the_removed_lines_stay_on_disk(spark, monkeypatch, tmp_path):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    texts = [" ".join(words[:i] + ["changed"] + words[i + 1 :]) for i in range(0, 200, 20)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(lake, "work_root", lambda spark: str(tmp_path))
+    assert sum(r.n_removed for r in remove_repeated_lines(df).collect()) == 9
+    assert [p.name.rpartition("-")[0] for p in (tmp_path / "starforge").iterdir()] == ["removed-lines"]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, t, "en", f"s{i % 4}", len(t)) for i, t in _corpus()]
     rows += [(500, rows[1][1] + "\nlast line", "en", "s1", 1), (501, None, None, None, None)]
